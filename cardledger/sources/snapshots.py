@@ -1,0 +1,106 @@
+"""Versioned snapshots of a table in shared storage.
+
+Plain Parquet folders cannot be updated in place, so every change to the
+stored table writes a new snapshot folder and then records it in a commit log
+(itself an append-only Parquet table). A snapshot whose commit record is
+missing was never committed and is ignored; old snapshots are kept.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType(), False),
+        T.StructField("path", T.StringType(), False),
+        T.StructField("last_batch", T.LongType(), True),
+        T.StructField("note", T.StringType(), True),
+        T.StructField("committed_at", T.TimestampType(), False),
+    ]
+)
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Writes ``df`` as Parquet at ``path`` and returns the path."""
+    df.write.mode(mode).parquet(path)
+    return path
+
+
+class SnapshotStore:
+    """Snapshots ``<root>/v=<n>-<attempt>`` plus the commit log ``<root>/_commits``.
+
+    Each write attempt goes to a folder of its own, so a failed attempt never
+    has to be cleaned up before a retry and nothing is overwritten.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.commit_path = f"{self.root}/_commits"
+
+    def commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def latest(self) -> dict | None:
+        """The newest commit record, or None when nothing is committed."""
+        rows = self.commits().orderBy("version", ascending=False).limit(1).collect()
+        return rows[0].asDict() if rows else None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """A committed snapshot (the newest by default), or None."""
+        if version is None:
+            head = self.latest()
+            if head is None:
+                return None
+            return self.spark.read.parquet(head["path"])
+        row = self.commits().where(f"version = {int(version)}").collect()
+        return self.spark.read.parquet(row[0]["path"]) if row else None
+
+    def commit(
+        self,
+        df: DataFrame,
+        last_batch: int | None = None,
+        note: str | None = None,
+        extra: dict[str, DataFrame] | None = None,
+    ) -> int:
+        """Writes ``df`` (and any ``extra`` side tables) as the next version, then records it.
+
+        Side tables are written beside the snapshot before the commit record,
+        so a committed version always has them.
+        """
+        head = self.latest()
+        version = 0 if head is None else int(head["version"]) + 1
+        path = f"{self.root}/v={version}-{uuid.uuid4().hex[:12]}"
+        for name, side in (extra or {}).items():
+            side.write.mode("errorifexists").parquet(f"{path}.{name}")
+        df.write.mode("errorifexists").parquet(path)
+        record = self.spark.createDataFrame(
+            [(version, path, last_batch, note, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
+        )
+        record.coalesce(1).write.mode("append").parquet(self.commit_path)
+        return version
+
+    def read_extra(self, name: str) -> DataFrame | None:
+        """The union of side table ``name`` over all committed versions that wrote it."""
+        paths = [r["path"] for r in self.commits().orderBy("version").collect()]
+        frames = []
+        for p in paths:
+            try:
+                frames.append(self.spark.read.parquet(f"{p}.{name}"))
+            except AnalysisException:
+                continue
+        if not frames:
+            return None
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
