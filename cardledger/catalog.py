@@ -28,6 +28,7 @@ from cardledger.plans import changes as change_jobs
 from cardledger.plans import dashboard as dash
 from cardledger.plans import entries as entry_jobs
 from cardledger.plans import snapshots as snapshot_jobs
+from cardledger import streaming as streams
 from cardledger.schema import CLEAN_COLUMNS, STORED_COLUMNS
 from cardledger.session import new_run_dir
 from cardledger.sources import read_table, stored_cards
@@ -357,3 +358,43 @@ def pages_to_entries(spark: SparkSession, data_dir: str, as_of=None, out_dir: st
         spark, stored_cards(spark, data_dir), _pages(spark, data_dir),
         out_dir or new_run_dir(spark, "pages_to_entries"), as_of,
     )
+
+
+# ------------------------------------------------------------ streams
+#
+# Each stream reads its table as a file stream and runs until the data present
+# is processed; ``root`` keeps the checkpoint and outputs, so calling again with
+# the same ``root`` resumes where the last run stopped.
+
+
+def stream_variant_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    out = streams.stream_variant_summary(
+        spark, data_dir, root or new_run_dir(spark, "stream_variant_summary"), file_glob="card_prices.parquet"
+    )
+    return out if out is not None else A.variant_summary(C.clean_cards(stored_cards(spark, data_dir)).limit(0))
+
+
+def stream_extract_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return streams.stream_extract_pages(
+        spark, data_dir, root or new_run_dir(spark, "stream_extract_pages"),
+        _pages(spark, data_dir).schema, file_glob="shop_pages.parquet",
+    )
+
+
+def stream_append_entries(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    out = streams.stream_append_entries(
+        spark, stored_cards(spark, data_dir), data_dir,
+        root or new_run_dir(spark, "stream_append_entries"), _entries(spark, data_dir).schema,
+        file_glob="card_entries.parquet",
+    )
+    if out is None:
+        return spark.createDataFrame([], entry_jobs.ACCEPTED_SCHEMA)
+    return out.select(*entry_jobs.ACCEPTED_COLUMNS)
+
+
+def stream_apply_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return streams.stream_apply_changes(
+        spark, stored_cards(spark, data_dir), data_dir,
+        root or new_run_dir(spark, "stream_apply_changes"), _changes(spark, data_dir).schema,
+        file_glob="card_changes.parquet",
+    ).select(*STORED_COLUMNS)

@@ -21,6 +21,7 @@ from cardledger.operators.mutate import (
 )
 from cardledger.operators.pages import extract_cards, prefill_entries
 from cardledger.sources.snapshots import SnapshotStore
+from pyspark.sql import types as T
 
 ACCEPTED_COLUMNS = [
     "id",
@@ -36,6 +37,13 @@ ACCEPTED_COLUMNS = [
     "image_url",
 ]
 
+ACCEPTED_SCHEMA = T.StructType(
+    [T.StructField("id", T.LongType()), T.StructField("entry_seq", T.LongType()), T.StructField("date", T.StringType())]
+    + [T.StructField(c, T.StringType()) for c in ["card_number", "card_name", "card_set"]]
+    + [T.StructField("price_value", T.DoubleType()), T.StructField("quantity_value", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in ["rarity", "color", "image_url"]]
+)
+
 
 def add_entries_batch(
     spark: SparkSession,

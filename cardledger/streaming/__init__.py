@@ -1,0 +1,15 @@
+"""Structured Streaming jobs over arriving observations, entries, changes and pages."""
+
+from cardledger.streaming.jobs import (
+    stream_append_entries,
+    stream_apply_changes,
+    stream_extract_pages,
+    stream_variant_summary,
+)
+
+__all__ = [
+    "stream_append_entries",
+    "stream_apply_changes",
+    "stream_extract_pages",
+    "stream_variant_summary",
+]
