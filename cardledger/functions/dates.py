@@ -10,6 +10,10 @@ ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def iso_day(col: Column) -> Column:
-    """The day named by ``yyyy-MM-dd`` text, or null for any other text or an impossible day."""
+    """The day named by ``yyyy-MM-dd`` text, or null for any other text or an impossible day.
+
+    The pattern admits exactly the ISO form, so the plain (and much cheaper)
+    string-to-date cast can do the calendar check.
+    """
     text = col.cast("string")
-    return F.when(text.rlike(ISO_DAY_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_DAY_PATTERN), text.try_cast("date"))

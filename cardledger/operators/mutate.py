@@ -26,7 +26,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.functions import iso_day, plain_number, strict_decimal, strict_whole
+from cardledger.functions import DECIMAL_PATTERN, iso_day, plain_number, strict_decimal, strict_whole
 from cardledger.operators.ranking import number_rows
 from cardledger.schema import EDITABLE_COLUMNS, STORED_COLUMNS, TEXT_EDIT_COLUMNS
 
@@ -151,7 +151,7 @@ def delete_ids(changes: DataFrame) -> DataFrame:
 
 def change_counts(changes: DataFrame) -> DataFrame:
     """Rows submitted as deleted and as updated (edited, not deleted) in one change set."""
-    per_id = distinct_changes(changes).groupBy("id").agg(
+    per_id = changes.groupBy("id").agg(
         F.bool_or(F.col("op") == "delete").alias("_del"), F.bool_or(F.col("op") == "edit").alias("_edit")
     )
     return per_id.agg(
@@ -162,7 +162,7 @@ def change_counts(changes: DataFrame) -> DataFrame:
 
 def batch_change_counts(changes: DataFrame) -> DataFrame:
     """Deleted and updated counts of every batch, with its save time."""
-    per_id = distinct_changes(changes).groupBy("batch_id", "id").agg(
+    per_id = changes.groupBy("batch_id", "id").agg(
         F.bool_or(F.col("op") == "delete").alias("_del"),
         F.bool_or(F.col("op") == "edit").alias("_edit"),
         F.max("saved_at").alias("saved_at"),
@@ -199,9 +199,9 @@ def coerce_edits(changes: DataFrame) -> DataFrame:
     null. A cleared date is no edit, but an id whose only edit clears its date
     still gets a row.
     """
-    recs = distinct_changes(changes)
+    # Every aggregate below is idempotent, so redelivered copies need no removal.
     winners = (
-        recs.groupBy("id", "field")
+        changes.groupBy("id", "field")
         .agg(
             F.max_by("value", "change_id").alias("value"),
             F.bool_or(F.col("op") == "delete").alias("_del"),
@@ -255,79 +255,80 @@ def fold_changes(changes: DataFrame) -> DataFrame:
 
     ``changes`` needs ``change_id, batch_id, id, op, field, value`` and a
     ``batch_day`` date (the day used when a row's date has to be replaced).
+    Redelivered copies need no removal: every aggregate here is idempotent.
     Columns of the result:
 
     * ``id``; ``deleted``: the row is removed (its last touching batch deletes it);
     * ``fresh``: the stored row is dropped before the patch applies (deleted
       earlier, then edited), so unedited cells are null;
+    * ``edited``: some batch after the last delete edits the id;
     * ``e_<field>`` and ``v_<field>``: whether a field is set and its stored text;
     * ``date_text``, ``date_fallback``: the last edited date (null if none),
       and the day that replaces an invalid date.
-    """
-    recs = distinct_changes(changes).withColumn("_is_del", (F.col("op") == "delete").cast("int"))
-    order_key = F.struct(F.col("batch_id"), F.col("_is_del"), F.col("change_id"))
-
-    # Per field: the last record among this field's edits and all deletes of the id.
-    field_aggs = []
-    for f in EDITABLE_COLUMNS:
-        if f == "date":
-            continue
-        relevant = (F.col("field") == f) | (F.col("_is_del") == 1)
-        # Values are typed only on this field's own records, so a bad number in
-        # one field cannot fail another field's aggregate.
-        field_aggs.append(
-            F.max_by(
-                F.when(
-                    relevant,
-                    F.struct(F.col("_is_del").alias("d"), _typed_edit(F.lit(f), F.col("value")).alias("v")),
-                ),
-                F.when(relevant, order_key),
-            ).alias(f"_w_{f}")
-        )
-    fields = recs.groupBy("id").agg(*field_aggs)
 
-    # Per (id, batch): delete flag, edit flag, the batch's winning date edit.
-    per_batch = recs.groupBy("id", "batch_id").agg(
-        F.max("_is_del").alias("_del"),
-        F.max(1 - F.col("_is_del")).alias("_edit"),
-        F.max_by("value", F.when(F.col("field") == "date", F.col("change_id"))).alias("_date"),
+    Plan: one aggregation per ``(id, batch)`` (map-side combined), then window
+    and aggregate steps that all reuse the shuffle by ``id``. A window holds one
+    id's batches, at most the number of saves, whatever its record count.
+    """
+    is_edit = F.col("op") == "edit"
+    fields = [f for f in EDITABLE_COLUMNS if f != "date"]
+    bad_number = (
+        is_edit
+        & F.col("field").isin("price", "quantity")
+        & F.col("value").isNotNull()
+        & ~F.col("value").rlike(DECIMAL_PATTERN)
+    )
+    per_batch = changes.groupBy("id", "batch_id").agg(
+        F.max((F.col("op") == "delete").cast("int")).alias("_del"),
+        F.max(is_edit.cast("int")).alias("_edit"),
         F.max("batch_day").alias("_day"),
+        F.max(bad_number.cast("int")).alias("_bad"),
+        F.max_by("value", F.when(is_edit & (F.col("field") == "date"), F.col("change_id"))).alias("_date"),
+        *[
+            F.max_by("value", F.when(is_edit & (F.col("field") == f), F.col("change_id"))).alias(f"_b_{f}")
+            for f in fields
+        ],
+        *[F.max((is_edit & (F.col("field") == f)).cast("int")).alias(f"_h_{f}") for f in fields],
     )
-    # A window over one id's batches: at most the number of batches, whatever the id's record count.
     by_id = Window.partitionBy("id")
-    per_batch = per_batch.withColumn("_last_del", F.max(F.when(F.col("_del") == 1, F.col("batch_id"))).over(by_id))
-    effective = per_batch.where(
-        (F.col("_edit") == 1) & (F.col("_last_del").isNull() | (F.col("batch_id") > F.col("_last_del")))
-    )
-    nxt = Window.partitionBy("id").orderBy("batch_id")
-    effective = effective.withColumn("_next_day", F.lead("_day").over(nxt))
-    dates = effective.groupBy("id").agg(
-        F.min_by("_day", "batch_id").alias("_first_day"),
-        F.max_by(F.struct("_date", "_next_day"), F.when(F.col("_date").isNotNull(), F.col("batch_id"))).alias("_dw"),
+    in_order = by_id.orderBy("batch_id")
+    per_batch = per_batch.withColumn(
+        "_last_del", F.max(F.when(F.col("_del") == 1, F.col("batch_id"))).over(by_id)
+    ).withColumn("_next_day", F.lead("_day").over(in_order))
+    # Batches after the id's last delete; each of them edits the id.
+    eff = (F.col("_edit") == 1) & (F.col("_last_del").isNull() | (F.col("batch_id") > F.col("_last_del")))
+    folded = per_batch.groupBy("id").agg(
+        F.max("_last_del").alias("_last_del"),
+        F.max(eff.cast("int")).alias("_has_edits"),
+        F.max(((F.col("_del") == 0) & (F.col("_bad") == 1)).cast("int")).alias("_bad"),
+        F.min_by("_day", F.when(eff, F.col("batch_id"))).alias("_first_day"),
+        F.max_by(
+            F.struct("_date", "_next_day"), F.when(eff & F.col("_date").isNotNull(), F.col("batch_id"))
+        ).alias("_dw"),
+        *[
+            F.max_by(f"_b_{f}", F.when(eff & (F.col(f"_h_{f}") == 1), F.col("batch_id"))).alias(f"_v_{f}")
+            for f in fields
+        ],
+        *[F.max(F.when(eff, F.col(f"_h_{f}"))).alias(f"_e_{f}") for f in fields],
     )
-    touched = per_batch.groupBy("id").agg(F.max("_last_del").alias("_last_del"))
-
-    patch = touched.join(dates, "id", "left").join(fields, "id", "left")
-    has_edits = F.col("_first_day").isNotNull()
+    has_edits = F.col("_has_edits") == 1
     date_text = F.col("_dw._date")
-    date_fallback = F.when(
-        date_text.isNotNull(), F.col("_dw._next_day")
-    ).otherwise(F.col("_first_day"))
+    deleted = ~has_edits & F.col("_last_del").isNotNull()
     cols = [
         F.col("id"),
-        (~has_edits & F.col("_last_del").isNotNull()).alias("deleted"),
+        F.when(F.col("_bad") == 1, F.raise_error(F.lit("non-numeric price or quantity edit")))
+        .otherwise(deleted)
+        .cast("boolean")
+        .alias("deleted"),
         (has_edits & F.col("_last_del").isNotNull()).alias("fresh"),
         has_edits.alias("edited"),
         date_text.alias("date_text"),
-        date_fallback.alias("date_fallback"),
+        F.when(date_text.isNotNull(), F.col("_dw._next_day")).otherwise(F.col("_first_day")).alias("date_fallback"),
     ]
-    for f in EDITABLE_COLUMNS:
-        if f == "date":
-            continue
-        w = F.col(f"_w_{f}")
-        cols.append((w.isNotNull() & (w["d"] == 0)).alias(f"e_{f}"))
-        cols.append(w["v"].alias(f"v_{f}"))
-    return patch.select(*cols)
+    for f in fields:
+        cols.append(F.coalesce(F.col(f"_e_{f}") == 1, F.lit(False)).alias(f"e_{f}"))
+        cols.append(_typed_edit(F.lit(f), F.col(f"_v_{f}")).alias(f"v_{f}"))
+    return folded.select(*cols)
 
 
 def _sized_broadcast(df: DataFrame, limit: int = BROADCAST_PATCH_ROWS) -> DataFrame:
