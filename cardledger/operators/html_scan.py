@@ -119,7 +119,12 @@ class PageScan(HTMLParser):
         self._flush()
 
     def unknown_decl(self, data: str) -> None:
+        # A CDATA section is a text piece of its own; other declarations are not text.
         self._flush()
+        if data.upper().startswith("CDATA[") and self._collecting():
+            piece = data[len("CDATA["):].strip()
+            if piece:
+                self.heading_pieces.append(piece)
 
     def finish(self) -> None:
         self.close()

@@ -129,11 +129,14 @@ def title_variant_labels(titles: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Each title's variant label from its parsed pieces, and whether a cleaned row carries it.
 
     Tracked labels are reduced to one row per label before the join, so the
-    join side is unique per key; a label shared by many titles is a skewed
-    key on the title side only, which adaptive skew-join handling splits.
+    join side is unique per key. It is broadcast when a row count shows it is
+    small enough; beyond that the join shuffles, and a label shared by very many
+    titles is a skewed key on the title side only, which adaptive skew-join
+    handling splits.
     """
     from cardledger.functions import variant_label as label_expr
     from cardledger.operators.clean import with_variant_label
+    from cardledger.operators.mutate import _sized_broadcast
 
     parsed = parse_steps(titles).select(
         "title_id",
@@ -144,7 +147,7 @@ def title_variant_labels(titles: DataFrame, cleaned: DataFrame) -> DataFrame:
     tracked = (
         with_variant_label(cleaned).select("unique_label").distinct().withColumn("known", F.lit(True))
     )
-    return parsed.join(tracked, "unique_label", "left").select(
+    return parsed.join(_sized_broadcast(tracked), "unique_label", "left").select(
         "title_id", "unique_label", F.coalesce(F.col("known"), F.lit(False)).alias("known")
     )
 

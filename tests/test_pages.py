@@ -82,3 +82,8 @@ def test_one_row_per_page_even_when_scanning_fails(spark):
     rows = [(1, "https://s/1", 200, '<h1 class="title>A</h1></div></div><img alt="x'), (2, "https://s/2", 200, "")]
     got = P.extract_cards(_pages(spark, rows)).collect()
     assert sorted(r["page_id"] for r in got) == [1, 2]
+
+
+def test_cdata_counts_as_heading_text():
+    found, text, *_ = scan_page('<h1 class="title">A<![CDATA[ B ]]>C</h1>')
+    assert found and text == "ABC"
