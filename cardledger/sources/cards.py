@@ -7,6 +7,7 @@ error, extra columns are dropped and nothing is inferred from the data.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,13 @@ def scan_cards(spark: SparkSession, source: str, fmt: str = "parquet", **options
     if fmt == "jdbc":
         raw = spark.read.format("jdbc").option("url", source).options(**options).load()
     else:
-        raw = spark.read.format(fmt).options(**options).load(source)
+        try:
+            raw = spark.read.format(fmt).options(**options).load(source)
+        except AnalysisException as err:
+            # A folder without data files is an empty table; a missing path stays an error.
+            if err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return spark.createDataFrame([], STORED_SCHEMA)
     return conform_stored(raw)
 
 

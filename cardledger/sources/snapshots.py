@@ -21,6 +21,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("path", T.StringType(), False),
         T.StructField("last_batch", T.LongType(), True),
         T.StructField("note", T.StringType(), True),
+        T.StructField("extras", T.StringType(), True),
         T.StructField("committed_at", T.TimestampType(), False),
     ]
 )
@@ -83,24 +84,15 @@ class SnapshotStore:
         for name, side in (extra or {}).items():
             side.write.mode("errorifexists").parquet(f"{path}.{name}")
         df.write.mode("errorifexists").parquet(path)
+        names = ",".join(sorted(extra or {}))
         record = self.spark.createDataFrame(
-            [(version, path, last_batch, note, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
+            [(version, path, last_batch, note, names, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").parquet(self.commit_path)
         return version
 
     def read_extra(self, name: str) -> DataFrame | None:
-        """The union of side table ``name`` over all committed versions that wrote it."""
-        paths = [r["path"] for r in self.commits().orderBy("version").collect()]
-        frames = []
-        for p in paths:
-            try:
-                frames.append(self.spark.read.parquet(f"{p}.{name}"))
-            except AnalysisException:
-                continue
-        if not frames:
-            return None
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        """Side table ``name`` of every committed version that wrote one, read as one table."""
+        rows = self.commits().select("path", "extras").collect()
+        paths = [f"{r['path']}.{name}" for r in rows if name in (r["extras"] or "").split(",")]
+        return self.spark.read.parquet(*paths) if paths else None
