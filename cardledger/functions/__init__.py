@@ -10,7 +10,7 @@ from cardledger.functions.numbers import (
     strict_decimal,
     strict_whole,
 )
-from cardledger.functions.dates import ISO_DAY_PATTERN, iso_day
+from cardledger.functions.dates import ISO_DAY_PATTERN, day_or_today, iso_day, utc_day
 from cardledger.functions.text import (
     normalize_search_text,
     strip_space,
@@ -22,6 +22,7 @@ __all__ = [
     "DECIMAL_PATTERN",
     "ISO_DAY_PATTERN",
     "coerce_id_value",
+    "day_or_today",
     "grouped_count",
     "iso_day",
     "normalize_search_text",
@@ -32,6 +33,7 @@ __all__ = [
     "strict_decimal",
     "strict_whole",
     "strip_space",
+    "utc_day",
     "variant_label",
     "yen_amount",
     "yen_mean",

@@ -17,7 +17,7 @@ from cardledger.functions import (
     parse_quantity,
     variant_label as label_expr,
 )
-from cardledger.schema import CLEAN_COLUMNS, DEFAULTED_TEXT_COLUMNS
+from cardledger.schema import DEFAULTED_TEXT_COLUMNS
 
 
 def coerce_id(df: DataFrame, name: str = "id_clean") -> DataFrame:
@@ -97,7 +97,6 @@ def variant_label(cleaned: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "CLEAN_COLUMNS",
     "clean_cards",
     "coerce_id",
     "coerce_measures",

@@ -26,26 +26,22 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.functions import DECIMAL_PATTERN, iso_day, plain_number, strict_decimal, strict_whole
+from cardledger.functions import (
+    DECIMAL_PATTERN,
+    day_or_today,
+    iso_day,
+    plain_number,
+    strict_decimal,
+    strict_whole,
+    utc_day,
+)
+from cardledger.operators.broadcast import BROADCAST_ROW_LIMIT, broadcast_if_small
 from cardledger.operators.ranking import number_rows
-from cardledger.schema import EDITABLE_COLUMNS, STORED_COLUMNS, TEXT_EDIT_COLUMNS
-
-# Change sets with at most this many ids are merged by broadcasting the patch
-# to the stored table; larger ones use a shuffle join on id.
-BROADCAST_PATCH_ROWS = 2_000_000
-
+from cardledger.schema import EDITABLE_COLUMNS, STORED_COLUMNS
 
 # ---------------------------------------------------------------- entries
 
 
-def _day(value: dt.date | str | None) -> Column:
-    if value is None:
-        return F.current_date()
-    if isinstance(value, str):
-        value = dt.date.fromisoformat(value)
-    return F.lit(value)
-
-
 def validate_entries(entries: DataFrame, as_of: dt.date | str | None = None, date_default: Column | None = None) -> DataFrame:
     """Fills entry defaults and gives each entry ``valid`` and ``reject_reason``.
 
@@ -54,7 +50,7 @@ def validate_entries(entries: DataFrame, as_of: dt.date | str | None = None, dat
     the reason: 'name' (null or ''), 'price' (< 0), 'quantity' (< 1). A name
     of only white space passes.
     """
-    default_date = date_default if date_default is not None else _day(as_of)
+    default_date = date_default if date_default is not None else day_or_today(as_of)
     filled = entries.select(
         "entry_seq",
         F.coalesce(F.col("date").cast("date"), default_date).alias("date"),
@@ -176,7 +172,7 @@ def batch_change_counts(changes: DataFrame) -> DataFrame:
 
 def delete_cards(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Stored rows whose id has no delete record; deletes of unknown ids do nothing."""
-    return stored.join(_sized_broadcast(delete_ids(changes)), "id", "left_anti")
+    return stored.join(broadcast_if_small(delete_ids(changes)), "id", "left_anti")
 
 
 def _typed_edit(field: Column, value: Column) -> Column:
@@ -246,10 +242,6 @@ def coerce_edits(changes: DataFrame) -> DataFrame:
     )
 
 
-def _utc_day(ts: Column) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
-
-
 def fold_changes(changes: DataFrame) -> DataFrame:
     """Folds a change log (any number of batches) into one patch per touched id.
 
@@ -331,11 +323,6 @@ def fold_changes(changes: DataFrame) -> DataFrame:
     return folded.select(*cols)
 
 
-def _sized_broadcast(df: DataFrame, limit: int = BROADCAST_PATCH_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
 def merge_patch(stored: DataFrame, patch: DataFrame, remove_deleted: bool = True) -> DataFrame:
     """Applies a folded patch to the stored table: one new version of it.
 
@@ -344,7 +331,7 @@ def merge_patch(stored: DataFrame, patch: DataFrame, remove_deleted: bool = True
     not shuffled; a large patch falls back to a shuffle join on id.
     """
     patch = patch.persist()
-    small = patch.limit(BROADCAST_PATCH_ROWS + 1).count() <= BROADCAST_PATCH_ROWS
+    small = patch.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     side = F.broadcast(patch) if small else patch
     base = stored.select(*STORED_COLUMNS)
     joined = base.join(side, "id", "left")
@@ -394,12 +381,12 @@ def merge_patch(stored: DataFrame, patch: DataFrame, remove_deleted: bool = True
 
 def one_change_set(changes: DataFrame, day: dt.date | str | None = None) -> DataFrame:
     """A change log taken as a single batch whose replacement day is ``day``."""
-    return changes.withColumn("batch_id", F.lit(0).cast("long")).withColumn("batch_day", _day(day))
+    return changes.withColumn("batch_id", F.lit(0).cast("long")).withColumn("batch_day", day_or_today(day))
 
 
 def logged_batches(changes: DataFrame) -> DataFrame:
     """A change log with each batch's replacement day: the UTC day of its save."""
-    return changes.withColumn("batch_day", _utc_day(F.col("saved_at")))
+    return changes.withColumn("batch_day", utc_day(F.col("saved_at")))
 
 
 def upsert_cards(stored: DataFrame, changes: DataFrame, day: dt.date | str | None = None) -> DataFrame:

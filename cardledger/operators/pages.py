@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardledger.operators.html_scan import scan_page
-from cardledger.operators.mutate import _day
+from cardledger.functions import day_or_today
 from cardledger.operators.titles import parse_steps
 from cardledger.schema import EXTRACTION_COLUMNS
 
@@ -183,7 +183,7 @@ def prefill_entries(extracted: DataFrame, as_of: dt.date | str | None = None) ->
     return extracted.select(
         F.col("page_id").alias("entry_seq"),
         "page_id",
-        _day(as_of).alias("date"),
+        day_or_today(as_of).alias("date"),
         text("card_number").alias("card_number"),
         text("card_name").alias("card_name"),
         text("card_set").alias("card_set"),

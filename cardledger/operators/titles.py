@@ -136,7 +136,7 @@ def title_variant_labels(titles: DataFrame, cleaned: DataFrame) -> DataFrame:
     """
     from cardledger.functions import variant_label as label_expr
     from cardledger.operators.clean import with_variant_label
-    from cardledger.operators.mutate import _sized_broadcast
+    from cardledger.operators.broadcast import broadcast_if_small
 
     parsed = parse_steps(titles).select(
         "title_id",
@@ -147,7 +147,7 @@ def title_variant_labels(titles: DataFrame, cleaned: DataFrame) -> DataFrame:
     tracked = (
         with_variant_label(cleaned).select("unique_label").distinct().withColumn("known", F.lit(True))
     )
-    return parsed.join(_sized_broadcast(tracked), "unique_label", "left").select(
+    return parsed.join(broadcast_if_small(tracked), "unique_label", "left").select(
         "title_id", "unique_label", F.coalesce(F.col("known"), F.lit(False)).alias("known")
     )
 

@@ -5,7 +5,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from cardledger.operators import mutate as M
 from cardledger.plans.changes import apply_change_batches, committed_counts
