@@ -14,6 +14,10 @@ gives the same numbers with the work spread out:
    each run's offset, and it is broadcast back; its size is bounded by the
    partition count, not by the data.
 
+Numbering over all rows (no groups) needs no Python: the partition-local index
+comes from ``monotonically_increasing_id`` right after the sort, and the carry
+table is one row count per partition.
+
 The numbered rows are checkpointed to the shared checkpoint folder before they
 are read twice: range bounds come from sampling, so a second computation could
 cut the partitions differently. The checkpoint also cuts the lineage, so a lost
@@ -132,6 +136,48 @@ def _with_numbers(
     return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
+def _number_all(
+    df: DataFrame, order: Sequence[Column], name: str, n_parts: int, next_flag: str | None
+) -> DataFrame:
+    """Global numbering without Python: a partition-local index plus the row counts of earlier partitions.
+
+    ``monotonically_increasing_id`` taken right after the sort counts rows in
+    sorted order within each partition (its low 33 bits). The per-partition
+    counts table has one row per partition, so its prefix sums are computed in
+    one small window and broadcast back.
+    """
+    ranged = (
+        df.repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .select(
+            "*",
+            F.spark_partition_id().alias(_PID),
+            (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias(_LOCAL),
+        )
+        .checkpoint(eager=True)
+    )
+    sizes = ranged.groupBy(_PID).agg(F.max(_LOCAL).alias("_nr_count"))
+    offsets = sizes.select(
+        F.col(_PID).alias("_nr_opid"),
+        F.coalesce(
+            F.sum("_nr_count").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_nr_offset"),
+        F.col("_nr_count"),
+        F.max(_PID).over(Window.partitionBy(F.lit(0))).alias("_nr_last_pid"),
+    )
+    joined = ranged.join(F.broadcast(offsets), ranged[_PID] == offsets["_nr_opid"], "left")
+    extra = []
+    if next_flag:
+        later = (F.col(_LOCAL) < F.col("_nr_count")) | (ranged[_PID] < F.col("_nr_last_pid"))
+        extra.append(later.alias(next_flag))
+    return joined.select(
+        *[ranged[c] for c in df.columns],
+        (ranged[_LOCAL] + F.coalesce(F.col("_nr_offset"), F.lit(0))).alias(name),
+        *extra,
+    )
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[Column],
@@ -154,8 +200,8 @@ def number_rows(
     n_parts = partitions or shuffle_partitions(spark)
     by = list(by)
     if not by:
-        group = F.lit(0)
-    elif len(by) == 1:
+        return _number_all(df, order, name, n_parts, next_flag)
+    if len(by) == 1:
         group = F.col(by[0])
     else:
         group = F.to_json(F.struct(*[F.col(c) for c in by]))
