@@ -45,11 +45,19 @@ def dashboard_run(
     lo: dt.date | str | None = None,
     hi: dt.date | str | None = None,
 ) -> DataFrame:
-    """Writes listing, summary, history, recent rows and the CSV export; returns the summary."""
+    """Writes listing, summary, history, recent rows and the CSV export; returns the summary.
+
+    The stored table is scanned twice: once for the search, whose kept rows are
+    written to ``<out_dir>/kept`` and feed the four search outputs, and once for
+    the export of the whole cleaned table.
+    """
     cleaned = clean_cards(stored)
     if cleaned.isEmpty():
         return spark.createDataFrame([], variant_summary(cleaned).schema)
-    kept = with_variant_label(filter_cards(cleaned, q, s, lo, hi))
+    with_variant_label(filter_cards(cleaned, q, s, lo, hi)).write.mode("errorifexists").parquet(
+        f"{out_dir}/kept"
+    )
+    kept = spark.read.parquet(f"{out_dir}/kept")
     card_listing(kept.drop("unique_label")).write.mode("errorifexists").parquet(f"{out_dir}/listing")
     price_history(kept).write.mode("errorifexists").parquet(f"{out_dir}/history")
     recent_entries(kept).write.mode("errorifexists").parquet(f"{out_dir}/recent")
@@ -71,10 +79,12 @@ def single_variant_report(
     """The analysis card of one variant; writes its history points and recent rows too.
 
     The variant is ``label``, else the most recently seen variant among the
-    rows the search keeps.
+    rows the search keeps. Its rows are written once to ``<out_dir>/rows`` and
+    every output reads them from there.
     """
     kept = filter_cards(clean_cards(stored), q, s, lo, hi)
-    rows = select_variant(kept, label)
+    select_variant(kept, label).write.mode("errorifexists").parquet(f"{out_dir}/rows")
+    rows = spark.read.parquet(f"{out_dir}/rows")
     price_history(rows).write.mode("errorifexists").parquet(f"{out_dir}/history")
     recent_entries(rows).write.mode("errorifexists").parquet(f"{out_dir}/recent")
     summary = rows.groupBy("unique_label").agg(*summary_aggregates()).select(*SUMMARY_COLUMNS)
