@@ -4,6 +4,10 @@ Plain Parquet folders cannot be updated in place, so every change to the
 stored table writes a new snapshot folder and then records it in a commit log
 (itself an append-only Parquet table). A snapshot whose commit record is
 missing was never committed and is ignored; old snapshots are kept.
+
+A version may consist of several part folders: an append writes only the new
+rows and lists them after the parts of the version before, so adding rows does
+not rewrite the table.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("last_batch", T.LongType(), True),
         T.StructField("note", T.StringType(), True),
         T.StructField("extras", T.StringType(), True),
+        T.StructField("parts", T.ArrayType(T.StringType()), True),
         T.StructField("committed_at", T.TimestampType(), False),
     ]
 )
@@ -60,11 +65,12 @@ class SnapshotStore:
         """A committed snapshot (the newest by default), or None."""
         if version is None:
             head = self.latest()
-            if head is None:
-                return None
-            return self.spark.read.parquet(head["path"])
-        row = self.commits().where(f"version = {int(version)}").collect()
-        return self.spark.read.parquet(row[0]["path"]) if row else None
+        else:
+            rows = self.commits().where(f"version = {int(version)}").collect()
+            head = rows[0].asDict() if rows else None
+        if head is None:
+            return None
+        return self.spark.read.parquet(*(head["parts"] or [head["path"]]))
 
     def commit(
         self,
@@ -72,11 +78,14 @@ class SnapshotStore:
         last_batch: int | None = None,
         note: str | None = None,
         extra: dict[str, DataFrame] | None = None,
+        append: bool = False,
     ) -> int:
         """Writes ``df`` (and any ``extra`` side tables) as the next version, then records it.
 
-        Side tables are written beside the snapshot before the commit record,
-        so a committed version always has them.
+        With ``append``, ``df`` holds only new rows and the version is the
+        previous version's parts plus this one. Side tables are written beside
+        the snapshot before the commit record, so a committed version always
+        has them.
         """
         head = self.latest()
         version = 0 if head is None else int(head["version"]) + 1
@@ -84,9 +93,11 @@ class SnapshotStore:
         for name, side in (extra or {}).items():
             side.write.mode("errorifexists").parquet(f"{path}.{name}")
         df.write.mode("errorifexists").parquet(path)
+        earlier = (head["parts"] or [head["path"]]) if (append and head is not None) else []
         names = ",".join(sorted(extra or {}))
         record = self.spark.createDataFrame(
-            [(version, path, last_batch, note, names, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
+            [(version, path, last_batch, note, names, earlier + [path], dt.datetime.now(dt.timezone.utc))],
+            COMMIT_SCHEMA,
         )
         record.coalesce(1).write.mode("append").parquet(self.commit_path)
         return version

@@ -74,3 +74,30 @@ def test_page_stream_emits_each_page_once(spark, data_root, run_dir):
     want = catalog.extract_cards(spark, data_dir)
     assert got.count() == pages.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_entry_stream_appends_across_micro_batches(spark, data_root, run_dir):
+    from cardledger.sources.snapshots import SnapshotStore
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    stored = stored_cards(spark, data_dir)
+    entries = read_table(spark, data_dir, "card_entries")
+    # Pieces by entry_seq range, so the stream sees entries in submission order.
+    ordered = entries.withColumn("_k", F.floor(F.col("entry_seq") / 70))
+    stream_dir = run_dir + "/in"
+    keys = sorted(r["_k"] for r in ordered.select("_k").distinct().collect())
+    for k in keys[:2]:
+        ordered.where(F.col("_k") == k).drop("_k").coalesce(1).write.parquet(f"{stream_dir}/part{k}")
+    root = run_dir + "/job"
+    streaming.stream_append_entries(spark, stored, stream_dir + "/*", root, entries.schema, files_per_batch=1)
+    for k in keys[2:]:
+        ordered.where(F.col("_k") == k).drop("_k").coalesce(1).write.parquet(f"{stream_dir}/part{k}")
+    accepted = streaming.stream_append_entries(spark, stored, stream_dir + "/*", root, entries.schema,
+                                               files_per_batch=1)
+    table = SnapshotStore(spark, root + "/stored").read()
+    assert table.count() == stored.count() + accepted.count()
+    assert table.select("id").distinct().count() == table.count()
+    start = stored.agg(F.max("id")).first()[0] + 1
+    ids = [r["id"] for r in accepted.orderBy("entry_seq").collect()]
+    assert ids == list(range(start, start + len(ids)))
+    assert len(SnapshotStore(spark, root + "/stored").latest()["parts"]) == len(keys)
