@@ -13,10 +13,13 @@ not rewrite the table.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType(
@@ -27,10 +30,16 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("note", T.StringType(), True),
         T.StructField("extras", T.StringType(), True),
         T.StructField("parts", T.ArrayType(T.StringType()), True),
+        T.StructField("schema", T.StringType(), True),
         T.StructField("committed_at", T.TimestampType(), False),
     ]
 )
 
+BUCKET = "ledger_bucket"
+
+# Ids per bucket of a bucketed store: about 4M rows, a few hundred MB of Parquet.
+DEFAULT_BUCKET_IDS = 1 << 22
+
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Writes ``df`` as Parquet at ``path`` and returns the path."""
@@ -38,17 +47,29 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
+def _bucket_of(part: str) -> int | None:
+    tail = part.rstrip("/").rsplit("/", 1)[-1]
+    return int(tail.split("=", 1)[1]) if tail.startswith(BUCKET + "=") else None
+
+
 class SnapshotStore:
-    """Snapshots ``<root>/v=<n>-<attempt>`` plus the commit log ``<root>/_commits``.
+    """Versions ``<root>/v=<n>-<attempt>`` plus the commit log ``<root>/_commits``.
 
     Each write attempt goes to a folder of its own, so a failed attempt never
     has to be cleaned up before a retry and nothing is overwritten.
+
+    With ``bucket_ids`` the table is laid out in ranges of ``bucket_ids`` key
+    values, one part folder per range. ``commit_update`` then re-reads and
+    rewrites only the ranges that hold the keys it is given; every other
+    range's folder is carried into the new version as it is.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bucket_ids: int | None = None, key: str = "id"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.commit_path = f"{self.root}/_commits"
+        self.bucket_ids = bucket_ids
+        self.key = key
 
     def commits(self) -> DataFrame:
         try:
@@ -61,16 +82,45 @@ class SnapshotStore:
         rows = self.commits().orderBy("version", ascending=False).limit(1).collect()
         return rows[0].asDict() if rows else None
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """A committed snapshot (the newest by default), or None."""
+    def _record(self, version: int | None) -> dict | None:
         if version is None:
-            head = self.latest()
-        else:
-            rows = self.commits().where(f"version = {int(version)}").collect()
-            head = rows[0].asDict() if rows else None
+            return self.latest()
+        rows = self.commits().where(f"version = {int(version)}").collect()
+        return rows[0].asDict() if rows else None
+
+    def _read_parts(self, parts: list[str], schema_json: str | None) -> DataFrame:
+        if parts:
+            return self.spark.read.parquet(*parts)
+        return self.spark.createDataFrame([], T.StructType.fromJson(json.loads(schema_json)))
+
+    def read(self, version: int | None = None, buckets: set[int] | None = None) -> DataFrame | None:
+        """A committed version (the newest by default), or None; ``buckets`` limits it to those ranges."""
+        head = self._record(version)
         if head is None:
             return None
-        return self.spark.read.parquet(*(head["parts"] or [head["path"]]))
+        parts = head["parts"] if head["parts"] is not None else [head["path"]]
+        if buckets is not None:
+            parts = [p for p in parts if _bucket_of(p) in buckets]
+        return self._read_parts(parts, head["schema"])
+
+    def buckets_of(self, keys: DataFrame) -> set[int]:
+        """The key ranges holding ``keys`` (a bounded set: one number per range)."""
+        rows = keys.select(F.floor(F.col(self.key) / F.lit(self.bucket_ids)).alias("b")).distinct().collect()
+        return {int(r["b"]) for r in rows if r["b"] is not None}
+
+    def _write(self, df: DataFrame, path: str) -> list[str]:
+        """Writes ``df`` below ``path`` and returns the part folders written."""
+        if not self.bucket_ids:
+            df.write.mode("errorifexists").parquet(path)
+            return [path]
+        df.withColumn(BUCKET, F.floor(F.col(self.key) / F.lit(self.bucket_ids)).cast("long")).write.mode(
+            "errorifexists"
+        ).partitionBy(BUCKET).parquet(path)
+        try:
+            present = self.spark.read.parquet(path).select(BUCKET).distinct().collect()
+        except AnalysisException:
+            present = []
+        return [f"{path}/{BUCKET}={int(r[BUCKET])}" for r in sorted(present, key=lambda r: r[BUCKET])]
 
     def commit(
         self,
@@ -79,29 +129,60 @@ class SnapshotStore:
         note: str | None = None,
         extra: dict[str, DataFrame] | None = None,
         append: bool = False,
+        keep: list[str] | None = None,
     ) -> int:
         """Writes ``df`` (and any ``extra`` side tables) as the next version, then records it.
 
         With ``append``, ``df`` holds only new rows and the version is the
-        previous version's parts plus this one. Side tables are written beside
-        the snapshot before the commit record, so a committed version always
-        has them.
+        previous version's parts plus these. ``keep`` lists earlier part folders
+        the version reuses as they are. Side tables are written beside the
+        snapshot before the commit record, so a committed version always has them.
         """
         head = self.latest()
         version = 0 if head is None else int(head["version"]) + 1
         path = f"{self.root}/v={version}-{uuid.uuid4().hex[:12]}"
         for name, side in (extra or {}).items():
             side.write.mode("errorifexists").parquet(f"{path}.{name}")
-        df.write.mode("errorifexists").parquet(path)
-        earlier = (head["parts"] or [head["path"]]) if (append and head is not None) else []
+        written = self._write(df, path)
+        earlier: list[str] = list(keep or [])
+        if append and head is not None:
+            earlier = head["parts"] if head["parts"] is not None else [head["path"]]
         names = ",".join(sorted(extra or {}))
         record = self.spark.createDataFrame(
-            [(version, path, last_batch, note, names, earlier + [path], dt.datetime.now(dt.timezone.utc))],
+            [(version, path, last_batch, note, names, earlier + written, df.schema.json(),
+              dt.datetime.now(dt.timezone.utc))],
             COMMIT_SCHEMA,
         )
         record.coalesce(1).write.mode("append").parquet(self.commit_path)
         return version
 
+    def commit_update(
+        self,
+        update: Callable[[DataFrame], DataFrame],
+        keys: DataFrame,
+        base: DataFrame | None = None,
+        last_batch: int | None = None,
+        note: str | None = None,
+        extra: dict[str, DataFrame] | None = None,
+    ) -> int:
+        """Commits ``update(rows)`` in place of ``rows``, the rows of the ranges holding ``keys``.
+
+        ``update`` must return rows whose keys lie in those ranges (the rows it
+        got, changed, and rows for new keys among ``keys``). Before the first
+        commit the whole ``base`` is updated; an unbucketed store always
+        updates the whole table.
+        """
+        head = self.latest()
+        if head is None:
+            return self.commit(update(base), last_batch, note, extra)
+        if not self.bucket_ids:
+            return self.commit(update(self.read()), last_batch, note, extra)
+        touched = self.buckets_of(keys)
+        parts = head["parts"] if head["parts"] is not None else [head["path"]]
+        kept = [p for p in parts if _bucket_of(p) not in touched]
+        current = self._read_parts([p for p in parts if _bucket_of(p) in touched], head["schema"])
+        return self.commit(update(current), last_batch, note, extra, keep=kept)
+
     def read_extra(self, name: str) -> DataFrame | None:
         """Side table ``name`` of every committed version that wrote one, read as one table."""
         rows = self.commits().select("path", "extras").collect()

@@ -53,10 +53,12 @@ def test_change_stream_with_late_and_repeated_records(spark, data_root, run_dir)
     stream_dir = run_dir + "/in"
     root = run_dir + "/job"
     _feed(spark, pieces[0], stream_dir, 0)
-    streaming.stream_apply_changes(spark, stored, stream_dir + "/*", root, changes.schema, files_per_batch=1)
+    streaming.stream_apply_changes(spark, stored, stream_dir + "/*", root, changes.schema, files_per_batch=1,
+                                   bucket_ids=700)
     _feed(spark, pieces[1], stream_dir, 1)
     _feed(spark, pieces[2], stream_dir, 2)
-    got = streaming.stream_apply_changes(spark, stored, stream_dir + "/*", root, changes.schema, files_per_batch=1)
+    got = streaming.stream_apply_changes(spark, stored, stream_dir + "/*", root, changes.schema, files_per_batch=1,
+                                         bucket_ids=700)
     want = apply_change_batches(spark, stored, changes, run_dir + "/batch")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
