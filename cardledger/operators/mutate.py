@@ -330,7 +330,9 @@ def merge_patch(stored: DataFrame, patch: DataFrame, remove_deleted: bool = True
     broadcast to the stored side when its size allows, so the stored table is
     not shuffled; a large patch falls back to a shuffle join on id.
     """
-    patch = patch.persist()
+    # Checkpointed (not cached) so the patch is computed once for the size check
+    # and the joins, and nothing stays pinned in executor memory afterwards.
+    patch = patch.checkpoint(eager=True)
     small = patch.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     side = F.broadcast(patch) if small else patch
     base = stored.select(*STORED_COLUMNS)
