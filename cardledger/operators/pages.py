@@ -87,9 +87,13 @@ def classify_pages(pages: DataFrame) -> DataFrame:
 
 def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cols = batch.to_pydict()
+        ids = batch.column("page_id").to_pylist()
+        errors = batch.column("pre_error").to_pylist()
+        # Pages are turned into Python text one at a time, so memory stays at one page.
+        bodies = batch.column("html")
         out = {name: [] for name in _ARROW_SCAN_SCHEMA.names}
-        for page_id, pre_error, html in zip(cols["page_id"], cols["pre_error"], cols["html"]):
+        for i, (page_id, pre_error) in enumerate(zip(ids, errors)):
+            html = bodies[i].as_py() if pre_error is None else None
             heading = scan_error = og_content = None
             og_found = False
             images: list[dict] = []
