@@ -454,7 +454,7 @@ FROM (SELECT id, bool_or(op = 'delete') AS d, bool_or(op = 'edit') AS e FROM ({_
 """
 
 BATCH_CHANGE_COUNTS_SQL = f"""
-SELECT batch_id, max(saved_at) AS saved_at,
+SELECT batch_id, CAST(timezone('UTC', max(saved_at)) AS TIMESTAMP) AS saved_at,
        count(*) FILTER (WHERE d) AS deleted_count, count(*) FILTER (WHERE e AND NOT d) AS updated_count
 FROM (SELECT batch_id, id, max(saved_at) AS saved_at, bool_or(op = 'delete') AS d, bool_or(op = 'edit') AS e
       FROM ({_RECORDS_SQL}) GROUP BY batch_id, id)
