@@ -57,32 +57,39 @@ def scan_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored row's id and its whole-number reading (junk or null ids read 0)."""
     return C.coerce_id(stored_cards(spark, data_dir))
 
 
 def drop_invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows whose date is a real yyyy-MM-dd day, with that day as date_dt."""
     return C.drop_invalid_dates(stored_cards(spark, data_dir)).select("id", "date", "date_dt")
 
 
 def fill_text_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored text columns with missing number, set, rarity, color and image text as ''."""
     return C.fill_text_defaults(stored_cards(spark, data_dir)).select(
         "id", "card_number", "card_name", "card_set", "rarity", "color", "image_url"
     )
 
 
 def coerce_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored row's price and quantity read as numbers with the store's defaults."""
     return C.coerce_measures(stored_cards(spark, data_dir)).select("id", "price", "quantity")
 
 
 def clean_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned observation table every analytic report reads."""
     return _cleaned(spark, data_dir)
 
 
 def variant_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned row's id and variant label."""
     return C.variant_label(_cleaned(spark, data_dir))
 
 
 def next_card_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id the next inserted observation receives."""
     return M.next_card_id(stored_cards(spark, data_dir))
 
 
@@ -103,6 +110,7 @@ def export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def clean_cards_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the cleaned table (by month) and a quarantine of bad-date rows; returns the cleaned table."""
     return snapshot_jobs.clean_cards_snapshot(
         spark, _path(data_dir, "card_prices"), out_dir or new_run_dir(spark, "clean_cards_snapshot")
     )
@@ -112,30 +120,37 @@ def clean_cards_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def normalize_search_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned row's id and normalised search key (name + number + id)."""
     return S.normalize_search_key(_cleaned(spark, data_dir))
 
 
 def search_cards(spark: SparkSession, data_dir: str, q: str | None = _Q) -> DataFrame:
+    """Cleaned rows whose search key matches the normalised name/number/id pattern ``q``."""
     return S.search_cards(_cleaned(spark, data_dir), q)
 
 
 def filter_by_set(spark: SparkSession, data_dir: str, s: str | None = _S) -> DataFrame:
+    """Cleaned rows whose set matches the case-insensitive pattern ``s``."""
     return S.filter_by_set(_cleaned(spark, data_dir), s)
 
 
 def filter_by_date_range(spark: SparkSession, data_dir: str, lo=_LO, hi=_HI) -> DataFrame:
+    """Cleaned rows with ``lo <= date_dt <= hi`` (only when both ends are given)."""
     return S.filter_by_date_range(_cleaned(spark, data_dir), lo, hi)
 
 
 def filter_cards(spark: SparkSession, data_dir: str, q=_Q, s=_S, lo=_LO, hi=_HI) -> DataFrame:
+    """Cleaned rows passing the name/number/id, set and date-range searches."""
     return S.filter_cards(_cleaned(spark, data_dir), q, s, lo, hi)
 
 
 def card_listing(spark: SparkSession, data_dir: str, q=_Q, s=_S, lo=_LO, hi=_HI) -> DataFrame:
+    """The editable listing of the searched rows, numbered by id descending."""
     return S.card_listing(S.filter_cards(_cleaned(spark, data_dir), q, s, lo, hi))
 
 
 def select_variant(spark: SparkSession, data_dir: str, label: str | None = None) -> DataFrame:
+    """Cleaned rows of one variant: ``label``, else the most recently seen one."""
     return S.select_variant(_cleaned(spark, data_dir), label)
 
 
@@ -143,58 +158,72 @@ def select_variant(spark: SparkSession, data_dir: str, label: str | None = None)
 
 
 def variant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest, mean, highest and lowest price, stock and record count of every variant."""
     return A.variant_summary(_cleaned(spark, data_dir))
 
 
 def latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price of each variant's latest observation."""
     return A.latest_price(_cleaned(spark, data_dir))
 
 
 def latest_image(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Image address of each variant's latest observation."""
     return A.latest_image(_cleaned(spark, data_dir))
 
 
 def total_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total copies recorded per variant."""
     return A.total_quantity(_cleaned(spark, data_dir))
 
 
 def average_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain mean price per variant."""
     return A.average_price(_cleaned(spark, data_dir))
 
 
 def highest_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest price per variant and the earliest day it was seen."""
     return A.highest_price(_cleaned(spark, data_dir))
 
 
 def lowest_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest price per variant and the earliest day it was seen."""
     return A.lowest_price(_cleaned(spark, data_dir))
 
 
 def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of observations per variant."""
     return A.record_count(_cleaned(spark, data_dir))
 
 
 def list_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every variant with its latest day, numbered most recent first."""
     return A.list_variants(_cleaned(spark, data_dir))
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price points of every variant with two or more observations, in time order."""
     return A.price_history(_cleaned(spark, data_dir))
 
 
 def recent_entries(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` latest observations of every variant."""
     return A.recent_entries(_cleaned(spark, data_dir), n)
 
 
 def format_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report strings of every variant's statistics."""
     return A.format_summary(A.variant_summary(_cleaned(spark, data_dir)))
 
 
 def approx_distinct_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct variants among cleaned rows."""
     return A.approx_distinct_variants(_cleaned(spark, data_dir))
 
 
 def search_variant_summary(spark: SparkSession, data_dir: str, q=_Q, s=_S, lo=_LO, hi=_HI) -> DataFrame:
+    """Variant statistics over the rows the search keeps."""
     return dash.search_variant_summary(_cleaned(spark, data_dir), q, s, lo, hi)
 
 
@@ -202,6 +231,7 @@ def single_variant_report(
     spark: SparkSession, data_dir: str, q=_Q, s=_S, lo=_LO, hi=_HI, label: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
+    """Statistics and report strings of one variant of the search, with its history and recent rows."""
     return dash.single_variant_report(
         spark, stored_cards(spark, data_dir), out_dir or new_run_dir(spark, "single_variant_report"),
         q, s, lo, hi, label,
@@ -211,6 +241,7 @@ def single_variant_report(
 def dashboard_run(
     spark: SparkSession, data_dir: str, q=_Q, s=_S, lo=_LO, hi=_HI, out_dir: str | None = None
 ) -> DataFrame:
+    """One dashboard refresh: listing, history, recent rows, statistics and CSV export."""
     return dash.dashboard_run(
         spark, stored_cards(spark, data_dir), out_dir or new_run_dir(spark, "dashboard_run"), q, s, lo, hi
     )
@@ -224,21 +255,25 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_entries(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Entry forms with defaults filled, validity and reject reason."""
     return M.validate_entries(_entries(spark, data_dir), as_of)
 
 
 def assign_ids(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """New ids of the accepted entries, consecutive after the largest stored id."""
     stored = stored_cards(spark, data_dir)
     return M.assign_ids(stored, M.validate_entries(_entries(spark, data_dir), as_of)).select("entry_seq", "id")
 
 
 def append_cards(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The stored table with the accepted entries appended."""
     stored = stored_cards(spark, data_dir)
     with_ids = M.assign_ids(stored, M.validate_entries(_entries(spark, data_dir), as_of))
     return M.append_cards(stored, with_ids)
 
 
 def add_entries_batch(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Validates and appends the entry forms as a new snapshot; returns the accepted rows."""
     return entry_jobs.add_entries_batch(
         spark, stored_cards(spark, data_dir), _entries(spark, data_dir),
         out_dir or new_run_dir(spark, "add_entries_batch"), as_of,
@@ -253,14 +288,17 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table without the rows the change log deletes."""
     return M.delete_cards(stored_cards(spark, data_dir), _changes(spark, data_dir))
 
 
 def coerce_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed patch per id that the change log edits and does not delete."""
     return M.coerce_edits(_changes(spark, data_dir))
 
 
 def upsert_cards(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """The stored table with the change log's edits written and unknown ids inserted."""
     return M.upsert_cards(stored_cards(spark, data_dir), _changes(spark, data_dir), day)
 
 
@@ -274,16 +312,19 @@ def apply_changes(spark: SparkSession, data_dir: str, day=None, out_dir: str | N
 
 
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the change log deletes and updates, counted as submitted."""
     return M.change_counts(_changes(spark, data_dir))
 
 
 def batch_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deleted and updated counts of every saved batch."""
     return M.batch_change_counts(_changes(spark, data_dir))
 
 
 def apply_change_batches(
     spark: SparkSession, data_dir: str, store_root: str | None = None, batches_per_commit: int | None = None
 ) -> DataFrame:
+    """The stored table after replaying every batch of the change log, restartably."""
     return change_jobs.apply_change_batches(
         spark, stored_cards(spark, data_dir), _changes(spark, data_dir),
         store_root or new_run_dir(spark, "apply_change_batches"), batches_per_commit,
@@ -298,26 +339,32 @@ def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's rarity token and the text left without it."""
     return X.extract_rarity(_titles(spark, data_dir))
 
 
 def extract_color(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's color token and the text left without it."""
     return X.extract_color(_titles(spark, data_dir))
 
 
 def split_name_bracket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's closing bracket block and the text left without it."""
     return X.split_name_bracket(_titles(spark, data_dir))
 
 
 def split_set_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set and raw card number from each title's closing bracket."""
     return X.split_set_number(_titles(spark, data_dir))
 
 
 def normalize_card_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's raw card number and its normalised form."""
     return X.card_numbers(_titles(spark, data_dir))
 
 
 def parse_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card name, number, set, rarity and color parsed from each title."""
     return X.parse_titles(_titles(spark, data_dir))
 
 
@@ -334,26 +381,32 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's address or fetch error."""
     return P.classify_pages(_pages(spark, data_dir))
 
 
 def extract_heading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product heading (or 'no_title') of each page that passes the checks."""
     return P.extract_heading(_pages(spark, data_dir))
 
 
 def select_image_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Picture address of each page with a heading."""
     return P.select_image_url(_pages(spark, data_dir))
 
 
 def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card attributes or an error code for every fetched page."""
     return P.extract_cards(_pages(spark, data_dir))
 
 
 def prefill_entries(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Draft entry forms from the extracted pages."""
     return P.prefill_entries(P.extract_cards(_pages(spark, data_dir)), as_of)
 
 
 def pages_to_entries(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Extracts cards from the pages and appends them as a new snapshot; returns the new rows."""
     return entry_jobs.pages_to_entries(
         spark, stored_cards(spark, data_dir), _pages(spark, data_dir),
         out_dir or new_run_dir(spark, "pages_to_entries"), as_of,
@@ -368,6 +421,7 @@ def pages_to_entries(spark: SparkSession, data_dir: str, as_of=None, out_dir: st
 
 
 def stream_variant_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Variant statistics kept current from the observation table read as a stream."""
     out = streams.stream_variant_summary(
         spark, data_dir, root or new_run_dir(spark, "stream_variant_summary"), file_glob="card_prices.parquet"
     )
@@ -375,6 +429,7 @@ def stream_variant_summary(spark: SparkSession, data_dir: str, root: str | None
 
 
 def stream_extract_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Page extraction results, from the page table read as a stream."""
     return streams.stream_extract_pages(
         spark, data_dir, root or new_run_dir(spark, "stream_extract_pages"),
         _pages(spark, data_dir).schema, file_glob="shop_pages.parquet",
@@ -382,6 +437,7 @@ def stream_extract_pages(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def stream_append_entries(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Accepted entries appended from the entry table read as a stream."""
     out = streams.stream_append_entries(
         spark, stored_cards(spark, data_dir), data_dir,
         root or new_run_dir(spark, "stream_append_entries"), _entries(spark, data_dir).schema,
@@ -393,6 +449,7 @@ def stream_append_entries(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def stream_apply_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The stored table kept current from the change log read as a stream."""
     return streams.stream_apply_changes(
         spark, stored_cards(spark, data_dir), data_dir,
         root or new_run_dir(spark, "stream_apply_changes"), _changes(spark, data_dir).schema,
