@@ -67,3 +67,28 @@ def test_search_normalisation_is_idempotent(spark, values):
     got = df.select(once.alias("a"), normalize_search_text(once).alias("b")).collect()
     assert all(r["a"] == r["b"] for r in got)
     assert [r["a"] for r in got] == [v.replace("-", "").replace(" ", "").upper() for v in values]
+
+
+def _odd_dir(data_root):
+    inside = os.path.join(data_root, "odd")
+    return inside if os.path.isdir(inside) else os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+
+
+def test_distinct_estimate_is_close_and_exact_when_small(spark, data_root):
+    for data_dir in [os.path.join(data_root, "sf0.001"), os.path.join(data_root, "sf0.01"), _odd_dir(data_root)]:
+        cleaned = C.clean_cards(stored_cards(spark, data_dir))
+        exact = C.with_variant_label(cleaned).select("unique_label").distinct().count()
+        estimate = A.approx_distinct_variants(cleaned).first()["approx_variants"]
+        assert abs(estimate - exact) <= 0.05 * exact
+        if exact < 1000:
+            assert estimate == exact
+
+
+def test_pages_with_odd_rows_give_one_row_each(spark, data_root):
+    data_dir = _odd_dir(data_root)
+    pages = read_table(spark, data_dir, "shop_pages")
+    out = catalog.extract_cards(spark, data_dir)
+    assert out.count() == pages.count()
+    errors = {r["error"] for r in out.select("error").distinct().collect()}
+    assert errors <= {None, "bad_url", "fetch_error", "no_title", "parse_error"}
+    assert out.where(F.col("error").isNotNull() & F.col("card_name").isNotNull()).count() == 0
