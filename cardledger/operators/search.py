@@ -89,8 +89,12 @@ def filter_cards(
     lo: dt.date | str | None = None,
     hi: dt.date | str | None = None,
 ) -> DataFrame:
-    """The combined search; each empty or missing parameter is skipped."""
-    return filter_by_date_range(filter_by_set(search_cards(cleaned, q), s), lo, hi)
+    """The combined search; each empty or missing parameter is skipped.
+
+    The predicates run cheapest first (date range, then set pattern, then the
+    normalised name/number/id pattern), so the costly ones see fewer rows.
+    """
+    return search_cards(filter_by_set(filter_by_date_range(cleaned, lo, hi), s), q)
 
 
 def card_listing(filtered: DataFrame) -> DataFrame:
