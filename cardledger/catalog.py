@@ -105,8 +105,10 @@ def export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Writes the CSV backup of the whole cleaned table; returns its records with positions."""
     cleaned = _cleaned(spark, data_dir)
     target = out_dir or new_run_dir(spark, "export_csv")
-    write_csv(cleaned, f"{target}/csv")
-    return number_rows(cleaned, export_order(), name="position").select(*CLEAN_COLUMNS, "position")
+    records = write_csv(cleaned, f"{target}/csv")
+    if records is None:
+        return number_rows(cleaned, export_order(), name="position").select(*CLEAN_COLUMNS, "position")
+    return records.select(*CLEAN_COLUMNS, "position")
 
 
 def clean_cards_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,11 +1,13 @@
 """CSV backup of the cleaned table.
 
 The export is newest first (date text descending, then id descending) with a
-header row whose first field carries the UTF-8 byte-order mark. Rows are range
-partitioned by that order and written in parallel: part file ``k`` holds the
-``k``-th slice, and the header is a row sorted ahead of all data, so joining
-the part files in index order gives one CSV file with one header. Pass
-``single_file=True`` to get one part file for small tables.
+header row whose first field carries the UTF-8 byte-order mark. The rows are
+numbered in that order first (one range sort; the numbers are the records'
+positions), and the numbered table is already laid out as consecutive sorted
+slices, one per partition. The header is a one-row partition placed before
+them, so part file ``k`` holds the ``k``-th slice and joining the part files in
+index order gives one CSV file with one header. Pass ``single_file=True`` to get
+one part file for small tables.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType
 
 from cardledger.functions.numbers import plain_number
-from cardledger.session import shuffle_partitions
 
 BOM = "﻿"
 
@@ -38,22 +39,23 @@ def export_order() -> list[Column]:
     return [F.col("date").desc_nulls_last(), F.col("id").desc()]
 
 
-def export_csv(cleaned: DataFrame, path: str, single_file: bool = False) -> bool:
-    """Writes the cleaned table as CSV below ``path``; returns False (writing nothing) when empty."""
-    if cleaned.isEmpty():
-        return False
-    spark = cleaned.sparkSession
-    columns = cleaned.columns
-    body = csv_text(cleaned).withColumn("_hdr", F.lit(1))
-    header = spark.createDataFrame(
-        [tuple([BOM + columns[0]] + columns[1:]) + (0,)], body.schema
-    )
-    rows = header.unionByName(body)
-    order = [F.col("_hdr").asc()] + export_order()
-    n_parts = 1 if single_file else shuffle_partitions(spark)
-    ordered = rows.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).drop("_hdr")
+def export_records(cleaned: DataFrame) -> DataFrame:
+    """The export's records in file order, with ``position`` counting from 1."""
+    from cardledger.operators.ranking import number_rows
+
+    return number_rows(cleaned, export_order(), name="position")
+
+
+def write_records(records: DataFrame, columns: list[str], path: str, single_file: bool = False) -> None:
+    """Writes records that are already in file order (partition by partition) as CSV."""
+    spark = records.sparkSession
+    body = csv_text(records.select(*columns))
+    header = spark.createDataFrame([tuple([BOM + columns[0]] + columns[1:])], body.schema).coalesce(1)
+    rows = header.union(body)
+    if single_file:
+        rows = rows.coalesce(1)
     (
-        ordered.write.mode("errorifexists")
+        rows.write.mode("errorifexists")
         .option("header", False)
         .option("quote", '"')
         .option("escape", '"')
@@ -65,4 +67,12 @@ def export_csv(cleaned: DataFrame, path: str, single_file: bool = False) -> bool
         .option("encoding", "UTF-8")
         .csv(path)
     )
-    return True
+
+
+def export_csv(cleaned: DataFrame, path: str, single_file: bool = False) -> DataFrame | None:
+    """Writes the cleaned table as CSV below ``path``; returns its records, or None (writing nothing) when empty."""
+    if cleaned.isEmpty():
+        return None
+    records = export_records(cleaned)
+    write_records(records, cleaned.columns, path, single_file)
+    return records
