@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A side with at most this many rows is broadcast to the other side of a join;
-# a larger one is joined by shuffle instead.
-BROADCAST_ROW_LIMIT = 2_000_000
+# a larger one is joined by shuffle instead. A folded change patch row is about
+# 200 bytes, so this keeps a broadcast patch near 100 MB.
+BROADCAST_ROW_LIMIT = 500_000
+
+# Bound for sides that hold only ids (8 bytes a row).
+BROADCAST_ID_LIMIT = 10_000_000
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -35,7 +35,7 @@ from cardledger.functions import (
     strict_whole,
     utc_day,
 )
-from cardledger.operators.broadcast import BROADCAST_ROW_LIMIT, broadcast_if_small
+from cardledger.operators.broadcast import BROADCAST_ID_LIMIT, BROADCAST_ROW_LIMIT, broadcast_if_small
 from cardledger.operators.ranking import number_rows
 from cardledger.schema import EDITABLE_COLUMNS, STORED_COLUMNS
 
@@ -172,7 +172,7 @@ def batch_change_counts(changes: DataFrame) -> DataFrame:
 
 def delete_cards(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Stored rows whose id has no delete record; deletes of unknown ids do nothing."""
-    return stored.join(broadcast_if_small(delete_ids(changes)), "id", "left_anti")
+    return stored.join(broadcast_if_small(delete_ids(changes), BROADCAST_ID_LIMIT), "id", "left_anti")
 
 
 def _typed_edit(field: Column, value: Column) -> Column:
