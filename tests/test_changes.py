@@ -186,3 +186,24 @@ def test_a_commit_rewrites_only_touched_ranges(spark, run_dir):
     assert sorted(set(before) & set(after)) == sorted(p for p in before if p.endswith(("=1", "=2", "=4")))
     got = {r["id"]: r["price"] for r in out.collect()}
     assert got[3] == "5.0" and 35 not in got and len(got) == 39
+
+
+def test_large_patch_path_gives_the_same_table(spark, data_root, monkeypatch):
+    from cardledger.operators import broadcast, titles
+    from cardledger.operators.clean import clean_cards
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    stored = stored_cards(spark, data_dir)
+    changes = read_table(spark, data_dir, "card_changes")
+    title_rows = read_table(spark, data_dir, "card_titles")
+    small = M.apply_changes(stored, changes, "2024-01-01")
+    deleted = M.delete_cards(stored, changes).collect()
+    labelled = titles.title_variant_labels(title_rows, clean_cards(stored)).collect()
+    # With no room for a hinted broadcast, every size-checked join is left to the planner.
+    monkeypatch.setattr(M, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(M, "BROADCAST_ID_LIMIT", 0)
+    monkeypatch.setattr(broadcast.broadcast_if_small, "__defaults__", (0,))
+    large = M.apply_changes(stored, changes, "2024-01-01")
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+    assert sorted(M.delete_cards(stored, changes).collect()) == sorted(deleted)
+    assert sorted(titles.title_variant_labels(title_rows, clean_cards(stored)).collect()) == sorted(labelled)
