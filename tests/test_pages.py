@@ -47,6 +47,7 @@ def test_heading(html, heading):
 
 
 def test_extract_cards_and_images(spark):
+    # Made-up shop pages: addresses, titles and image paths are invented for the test.
     head = '<html><head>{meta}</head><body><h1 class="title">Kai【SR】《赤》[KX01-001]</h1>{imgs}</body></html>'
     rows = [
         (1, "https://s/1", 200, head.format(
