@@ -36,6 +36,7 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 BUCKET = "ledger_bucket"
+SIDE_COMMIT = "ledger_commit"
 
 # Ids per bucket of a bucketed store: about 4M rows, a few hundred MB of Parquet.
 DEFAULT_BUCKET_IDS = 1 << 22
@@ -122,6 +123,19 @@ class SnapshotStore:
             present = []
         return [f"{path}/{BUCKET}={int(r[BUCKET])}" for r in sorted(present, key=lambda r: r[BUCKET])]
 
+    def _side_path(self, name: str, version_path: str) -> str:
+        # One folder per side table, one sub-folder per commit attempt.
+        return f"{self.root}/_side/{name}/{SIDE_COMMIT}=a{version_path.rsplit('=', 1)[1]}"
+
+    def _write_side(self, side: DataFrame, path: str) -> None:
+        """A side table; in a bucketed store one keyed by the store's key is split by range too."""
+        if self.bucket_ids and self.key in side.columns:
+            side.withColumn(BUCKET, F.floor(F.col(self.key) / F.lit(self.bucket_ids)).cast("long")).write.mode(
+                "errorifexists"
+            ).partitionBy(BUCKET).parquet(path)
+        else:
+            side.write.mode("errorifexists").parquet(path)
+
     def commit(
         self,
         df: DataFrame,
@@ -142,7 +156,7 @@ class SnapshotStore:
         version = 0 if head is None else int(head["version"]) + 1
         path = f"{self.root}/v={version}-{uuid.uuid4().hex[:12]}"
         for name, side in (extra or {}).items():
-            side.write.mode("errorifexists").parquet(f"{path}.{name}")
+            self._write_side(side, self._side_path(name, path))
         written = self._write(df, path)
         earlier: list[str] = list(keep or [])
         if append and head is not None:
@@ -183,8 +197,27 @@ class SnapshotStore:
         current = self._read_parts([p for p in parts if _bucket_of(p) in touched], head["schema"])
         return self.commit(update(current), last_batch, note, extra, keep=kept)
 
-    def read_extra(self, name: str) -> DataFrame | None:
-        """Side table ``name`` of every committed version that wrote one, read as one table."""
+    def read_extra(self, name: str, buckets: set[int] | None = None) -> DataFrame | None:
+        """Side table ``name`` of every committed version that wrote one, read as one table.
+
+        In a bucketed store, ``buckets`` limits a keyed side table to those key
+        ranges; both filters prune folders, so only the needed ones are read.
+        """
         rows = self.commits().select("path", "extras").collect()
-        paths = [f"{r['path']}.{name}" for r in rows if name in (r["extras"] or "").split(",")]
-        return self.spark.read.parquet(*paths) if paths else None
+        tags = [
+            self._side_path(name, r["path"]).rsplit("=", 1)[1]
+            for r in rows
+            if name in (r["extras"] or "").split(",")
+        ]
+        if not tags:
+            return None
+        try:
+            out = self.spark.read.parquet(f"{self.root}/_side/{name}")
+        except AnalysisException:
+            return None
+        out = out.where(F.col(SIDE_COMMIT).isin(tags))
+        if BUCKET in out.columns:
+            if buckets is not None:
+                out = out.where(F.col(BUCKET).isin(sorted(buckets)))
+            out = out.drop(BUCKET)
+        return out.drop(SIDE_COMMIT)
