@@ -31,6 +31,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("extras", T.StringType(), True),
         T.StructField("parts", T.ArrayType(T.StringType()), True),
         T.StructField("schema", T.StringType(), True),
+        T.StructField("next_id", T.LongType(), True),
         T.StructField("committed_at", T.TimestampType(), False),
     ]
 )
@@ -144,6 +145,7 @@ class SnapshotStore:
         extra: dict[str, DataFrame] | None = None,
         append: bool = False,
         keep: list[str] | None = None,
+        next_id: int | None = None,
     ) -> int:
         """Writes ``df`` (and any ``extra`` side tables) as the next version, then records it.
 
@@ -151,6 +153,7 @@ class SnapshotStore:
         previous version's parts plus these. ``keep`` lists earlier part folders
         the version reuses as they are. Side tables are written beside the
         snapshot before the commit record, so a committed version always has them.
+        ``next_id`` records the next free key for writers that allocate keys.
         """
         head = self.latest()
         version = 0 if head is None else int(head["version"]) + 1
@@ -163,7 +166,7 @@ class SnapshotStore:
             earlier = head["parts"] if head["parts"] is not None else [head["path"]]
         names = ",".join(sorted(extra or {}))
         record = self.spark.createDataFrame(
-            [(version, path, last_batch, note, names, earlier + written, df.schema.json(),
+            [(version, path, last_batch, note, names, earlier + written, df.schema.json(), next_id,
               dt.datetime.now(dt.timezone.utc))],
             COMMIT_SCHEMA,
         )
