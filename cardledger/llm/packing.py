@@ -11,6 +11,7 @@ unfinished classes at the end of a task is laid end to end and cut at the capaci
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -49,8 +50,12 @@ class WordIds(dict):
         if letters and letters != word and letters.decode().isalpha():
             ids = self[letters] + self[word[len(letters) :]]
         else:
-            found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            ids = b"".join(i.to_bytes(4, "little") for i in found)
+            if word.isalpha() and word.islower():
+                # Plain letters pass the tokenizer's normalising and splitting unchanged.
+                found = [token.id for token in self.tokenizer.model.tokenize(word.decode())]
+            else:
+                found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
         self[word] = ids
         return ids
 
