@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cardledger.session import shuffle_partitions
 
 WINDOW = 20
-MER = 5
+MER = 3
 # Bytes of text that a task holds as separate words at a time.
 BLOCK_BYTES = 8 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -127,36 +127,45 @@ def _removals(rows: list[tuple[int, int, int]]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "start", "stop"])
 
 
+def _squeeze(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(np.diff(numbers, prepend=0).tobytes())
+
+
+def _unsqueeze(packed: bytes) -> list[int]:
+    return np.cumsum(np.frombuffer(zstandard.decompress(packed), np.int64)).tolist()
+
+
 def _pack(texts: DataFrame, buckets: int, window: int, mer: int) -> DataFrame:
-    """Super-k-mers by bucket, one packed row for each bucket and block, and the copies found on the way.
+    """Super-k-mers by bucket, one packed row for each bucket and task block.
 
-    Rows of the second kind have a null bucket and hold ranges of covered words.
+    Later copies found on the way travel along, in rows without words whose
+    ``docs`` and ``starts`` hold ids, first positions and ends one after the other.
     """
 
     def send(block: Block) -> Iterator[pa.RecordBatch]:
         removed = list(block.drop_later_copies())
-        minimiser = block.minimisers(mer) if removed or block.valid.any() else np.zeros(0, np.uint64)
+        if not removed and not block.valid.any():
+            return
+        minimiser = block.minimisers(mer)
         firsts, lasts = block.runs(minimiser)
-        bucket = (minimiser[firsts] % np.uint64(buckets)).astype(np.int64) if len(firsts) else firsts
+        bucket = minimiser[firsts] % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
-        edges = np.nonzero(np.diff(bucket[order]))[0] + 1
-        squeeze = zstandard.ZstdCompressor().compress
         rows = []
-        for group in np.split(order, edges) if len(order) else []:
+        for group in np.split(order, np.nonzero(np.diff(bucket[order]))[0] + 1) if len(order) else []:
             first = firsts[group]
             stretch = block.stretch[first]
-            text = b"\n".join(
+            words = b"\n".join(
                 b" ".join(block.words[i : j + window]) for i, j in zip(first.tolist(), lasts[group].tolist())
             )
-            rows.append((int(bucket[group[0]]), block.doc[stretch], first + block.shift[stretch], squeeze(text)))
+            starts = first + block.shift[stretch]
+            rows.append((int(bucket[group[0]]), _squeeze(block.doc[stretch]), _squeeze(starts), zstandard.compress(words)))
         if removed:
-            doc, start, stop = zip(*removed)
-            rows.append((None, doc, [x for pair in zip(start, stop) for x in pair], None))
-        if rows:
-            types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "docs", "starts", "packed"]
-            )
+            doc, start, stop = np.array(removed, dtype=np.int64).T
+            rows.append((int(start.sum() + doc[0]) % buckets, _squeeze(doc), _squeeze(np.append(start, stop)), None))
+        types = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "docs", "starts", "words"]
+        )
 
     def pack(batches):
         held, size = [], 0
@@ -171,14 +180,13 @@ def _pack(texts: DataFrame, buckets: int, window: int, mer: int) -> DataFrame:
         if held:
             yield from send(Block(held, window))
 
-    return texts.mapInArrow(pack, "bucket long, docs array<long>, starts array<long>, packed binary")
+    return texts.mapInArrow(pack, "bucket long, docs binary, starts binary, words binary")
 
 
 def _find_copies(packed: DataFrame, window: int) -> DataFrame:
     """Ranges of words covered by windows that start earlier elsewhere, from sorted buckets."""
 
     def find(batches):
-        unpack = zstandard.ZstdDecompressor().decompress
         held, size, limit, current = [], 0, 0, None
 
         def settle(stretches: list) -> tuple[list, list]:
@@ -189,6 +197,10 @@ def _find_copies(packed: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             removed = []
             for bucket, docs, starts, text in zip(*(c.to_pylist() for c in batch.columns)):
+                docs, starts = _unsqueeze(docs), _unsqueeze(starts)
+                if text is None:
+                    removed += zip(docs, starts, starts[len(docs) :])
+                    continue
                 if bucket != current or size >= limit:
                     found, left = settle(held)
                     removed += found
@@ -197,7 +209,7 @@ def _find_copies(packed: DataFrame, window: int) -> DataFrame:
                     # Windows without copies stay; the next sort waits until they have doubled.
                     limit = 2 * max(BLOCK_BYTES, size)
                     current = bucket
-                text = unpack(text)
+                text = zstandard.decompress(text)
                 held += [(d, s, words.split()) for d, s, words in zip(docs, starts, text.split(b"\n"))]
                 size += len(text)
             yield from _removals(removed)
@@ -215,15 +227,9 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, mer: int = MER) ->
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = shuffle_partitions(docs.sparkSession)
-    buckets = max(16 * partitions, 4 * size // BLOCK_BYTES)
-    packed = _pack(texts, buckets, window, mer).checkpoint()
-    sorted_buckets = (
-        packed.where("bucket IS NOT NULL").repartition(partitions, "bucket").sortWithinPartitions("bucket")
-    )
-    early = packed.where("bucket IS NULL").select(F.posexplode("docs").alias("i", "doc_id"), "starts").select(
-        "doc_id", F.expr("starts[2 * i]").alias("start"), F.expr("starts[2 * i + 1]").alias("stop")
-    )
-    return early.union(_find_copies(sorted_buckets, window))
+    buckets = max(8 * partitions, 4 * size // BLOCK_BYTES)
+    packed = _pack(texts, buckets, window, mer).repartition(partitions, "bucket").sortWithinPartitions("bucket")
+    return _find_copies(packed, window)
 
 
 def cut_words(text: bytes | None, ranges: list[dict] | None) -> tuple[str, int, int]:
