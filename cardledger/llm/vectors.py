@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: spherical k-means cells and blocked cosine products.
 
-Each distinct vector is compared in full with its own cell. Vectors near the border of
-another cell visit it as guests, so that links across borders are found. Cells
-are compared in blocks of bounded size, however many vectors fall into one.
+Each distinct vector is compared with all vectors of its own cell. Vectors near the border
+of a cell with a smaller number visit it as guests and are compared with those at home there, so
+a link across a border is found once. Cells are compared in blocks of
+bounded size, however many vectors fall into one.
 """
 
 from __future__ import annotations
@@ -57,7 +58,9 @@ def _visit_cells(classes: DataFrame, centroids: np.ndarray, threshold: float) ->
                 home = near.argmax(axis=1)
                 gap = near[np.arange(len(near)), home][:, None] - near
                 between = apart[home] if apart is not None else np.sqrt(np.maximum(0, 2 - 2 * centroids[home] @ centroids.T))
-                row, cell = np.nonzero(gap <= reach * between + 1e-12)
+                visited = (gap <= reach * between) & (np.arange(near.shape[1]) < home[:, None])
+                visited[np.arange(len(near)), home] = True
+                row, cell = np.nonzero(visited)
                 taken = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
                     [*taken.columns, pa.array(cell, pa.int64()), pa.array(home[row] == cell)],
@@ -91,7 +94,6 @@ def _compare(threshold: float):
                 joined = np.unique(root[np.append(right[near[i]], rows[i])])
                 if len(joined) > 1:
                     root[np.isin(root, joined)] = joined[0]
-        links[~table["at_home"].to_numpy()] = 0
         told = (links > 0) | (root != ids)
         return pa.table({"vec": ids[told], "links": links[told], "root": root[told]})
 
@@ -108,12 +110,15 @@ def _links_of_length(classes: DataFrame, count: int, threshold: float) -> DataFr
     else:
         centroids = fit_cells(_unit_rows(sample["embedding"].combine_chunks()), cells)
     visits = _visit_cells(classes, centroids, threshold).checkpoint()
-    # At most MAX_CELLS rows.
-    blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
+    # At most MAX_CELLS rows. Blocks of those at home come first, then the guests' blocks.
+    home = F.col("at_home").cast("int")
+    blocks = visits.groupBy("cell").agg(
+        F.ceil(F.sum(home) / BLOCK_SIZE).alias("homes"), F.ceil(F.sum(1 - home) / BLOCK_SIZE).alias("guests")
+    )
     pairs = (
         visits.join(F.broadcast(blocks), "cell")
-        .withColumn("block", F.pmod(F.xxhash64("first_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", F.expr("IF(at_home, pmod(xxhash64(first_id), homes), homes + pmod(xxhash64(first_id), guests))"))
+        .withColumn("other", F.explode(F.expr("sequence(0L, IF(at_home, homes + guests, homes) - 1)")))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
     )
