@@ -20,6 +20,7 @@ from cardledger.operators import analytics as A
 from cardledger.operators import clean as C
 from cardledger.operators import mutate as M
 from cardledger.operators import pages as P
+from cardledger.operators import quality as Y
 from cardledger.operators import search as S
 from cardledger.operators import titles as X
 from cardledger.operators.ranking import number_rows
@@ -27,6 +28,7 @@ from cardledger.operators.search import SAVED_SEARCH
 from cardledger.plans import changes as change_jobs
 from cardledger.plans import dashboard as dash
 from cardledger.plans import entries as entry_jobs
+from cardledger.plans import ledger as ledger_jobs
 from cardledger.plans import snapshots as snapshot_jobs
 from cardledger import streaming as streams
 from cardledger.schema import CLEAN_COLUMNS, STORED_COLUMNS
@@ -37,7 +39,8 @@ from cardledger.sources.csv_export import export_csv as write_csv
 from cardledger.sources.csv_export import export_order
 from cardledger.sources.snapshots import SnapshotStore
 
-_Q, _S, _LO, _HI = (SAVED_SEARCH[k] for k in ("q", "s", "lo", "hi"))
+# The two pattern searches need a pattern; this one shows how they work.
+_Q, _S = SAVED_SEARCH["q"], SAVED_SEARCH["s"]
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,17 +139,17 @@ def filter_by_set(spark: SparkSession, data_dir: str, s: str | None = _S) -> Dat
     return S.filter_by_set(_cleaned(spark, data_dir), s)
 
 
-def filter_by_date_range(spark: SparkSession, data_dir: str, lo=_LO, hi=_HI) -> DataFrame:
+def filter_by_date_range(spark: SparkSession, data_dir: str, lo=None, hi=None) -> DataFrame:
     """Cleaned rows with ``lo <= date_dt <= hi`` (only when both ends are given)."""
     return S.filter_by_date_range(_cleaned(spark, data_dir), lo, hi)
 
 
-def filter_cards(spark: SparkSession, data_dir: str, q=_Q, s=_S, lo=_LO, hi=_HI) -> DataFrame:
+def filter_cards(spark: SparkSession, data_dir: str, q=None, s=None, lo=None, hi=None) -> DataFrame:
     """Cleaned rows passing the name/number/id, set and date-range searches."""
     return S.filter_cards(_cleaned(spark, data_dir), q, s, lo, hi)
 
 
-def card_listing(spark: SparkSession, data_dir: str, q=_Q, s=_S, lo=_LO, hi=_HI) -> DataFrame:
+def card_listing(spark: SparkSession, data_dir: str, q=None, s=None, lo=None, hi=None) -> DataFrame:
     """The editable listing of the searched rows, numbered by id descending."""
     return S.card_listing(S.filter_cards(_cleaned(spark, data_dir), q, s, lo, hi))
 
@@ -224,13 +227,13 @@ def approx_distinct_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_distinct_variants(_cleaned(spark, data_dir))
 
 
-def search_variant_summary(spark: SparkSession, data_dir: str, q=_Q, s=_S, lo=_LO, hi=_HI) -> DataFrame:
+def search_variant_summary(spark: SparkSession, data_dir: str, q=None, s=None, lo=None, hi=None) -> DataFrame:
     """Variant statistics over the rows the search keeps."""
     return dash.search_variant_summary(_cleaned(spark, data_dir), q, s, lo, hi)
 
 
 def single_variant_report(
-    spark: SparkSession, data_dir: str, q=_Q, s=_S, lo=_LO, hi=_HI, label: str | None = None,
+    spark: SparkSession, data_dir: str, q=None, s=None, lo=None, hi=None, label: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Statistics and report strings of one variant of the search, with its history and recent rows."""
@@ -241,7 +244,7 @@ def single_variant_report(
 
 
 def dashboard_run(
-    spark: SparkSession, data_dir: str, q=_Q, s=_S, lo=_LO, hi=_HI, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, q=None, s=None, lo=None, hi=None, out_dir: str | None = None
 ) -> DataFrame:
     """One dashboard refresh: listing, history, recent rows, statistics and CSV export."""
     return dash.dashboard_run(
@@ -324,7 +327,7 @@ def batch_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_change_batches(
-    spark: SparkSession, data_dir: str, store_root: str | None = None, batches_per_commit: int | None = None
+    spark: SparkSession, data_dir: str, store_root: str | None = None, batches_per_commit: int | None = change_jobs.BATCHES_PER_COMMIT
 ) -> DataFrame:
     """The stored table after replaying every batch of the change log, restartably."""
     return change_jobs.apply_change_batches(
@@ -333,6 +336,35 @@ def apply_change_batches(
     )
 
 
+def ledger_cycle(spark: SparkSession, data_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Adds the entry forms and the grid log to one ledger; returns the newest version's statistics.
+
+    With ``root`` set to ``<data_dir>/ledger`` every report reads that version from then on.
+    """
+    return ledger_jobs.ledger_cycle(
+        spark, stored_cards(spark, data_dir), _entries(spark, data_dir), _changes(spark, data_dir),
+        root or new_run_dir(spark, "ledger_cycle"), as_of,
+    )
+
+
+# ------------------------------------------------------------ quality and value
+
+
+def double_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows that repeat an earlier observation exactly."""
+    return Y.double_submissions(stored_cards(spark, data_dir))
+
+
+def variant_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant label with the main spelling of its variant."""
+    return Y.variant_spellings(_cleaned(spark, data_dir))
+
+
+def collection_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock and market value of the whole collection at the end of every month."""
+    return Y.collection_value_history(_cleaned(spark, data_dir))
+
+
 # ------------------------------------------------------------ titles
 
 

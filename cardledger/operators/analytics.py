@@ -51,7 +51,7 @@ def summary_aggregates() -> list[Column]:
     return [
         latest_price_expr().alias("latest_price"),
         latest_image_expr().alias("latest_image_url"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
+        F.try_sum("quantity").alias("total_quantity"),
         F.avg("price").alias("avg_price"),
         F.max("price").alias("max_price"),
         max_price_date_expr().alias("max_price_date"),
@@ -77,8 +77,8 @@ def latest_image(cleaned: DataFrame) -> DataFrame:
 
 
 def total_quantity(cleaned: DataFrame) -> DataFrame:
-    """Sum of quantity per variant, defaults and zeros included."""
-    return _labelled(cleaned).groupBy(LABEL).agg(F.sum("quantity").cast("long").alias("total_quantity"))
+    """Sum of quantity per variant, defaults and zeros included; null beyond 64 bits."""
+    return _labelled(cleaned).groupBy(LABEL).agg(F.try_sum("quantity").alias("total_quantity"))
 
 
 def average_price(cleaned: DataFrame) -> DataFrame:

@@ -22,11 +22,8 @@ from cardledger.schema import DEFAULTED_TEXT_COLUMNS
 
 def coerce_id(df: DataFrame, name: str = "id_clean") -> DataFrame:
     """Keeps ``id`` and adds ``name``: the id as a whole number, junk or null as 0."""
-    id_type = df.schema["id"].dataType
-    if isinstance(id_type, NumericType) and id_type.typeName() in ("long", "integer", "short", "byte"):
-        value = F.coalesce(F.col("id").cast("long"), F.lit(0).cast("long"))
-    else:
-        value = coerce_id_value(F.col("id"))
+    numeric = isinstance(df.schema["id"].dataType, NumericType)
+    value = F.coalesce(F.col("id").try_cast("long"), F.lit(0).cast("long")) if numeric else coerce_id_value(F.col("id"))
     return df.select("id", value.alias(name))
 
 

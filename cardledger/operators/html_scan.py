@@ -70,6 +70,10 @@ class PageScan(HTMLParser):
             self.raw_depth += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in RAW_TEXT_ELEMENTS | HIDDEN_TEXT_ELEMENTS:
+            # As in a browser, the slash does not close an element that can have content.
+            self.handle_starttag(tag, attrs)
+            return
         self._flush()
         a = {k: (v if v is not None else "") for k, v in attrs}
         if self.raw_depth == 0:

@@ -35,7 +35,7 @@ from cardledger.functions import (
     strict_whole,
     utc_day,
 )
-from cardledger.operators.broadcast import BROADCAST_ID_LIMIT, BROADCAST_ROW_LIMIT, broadcast_if_small
+from cardledger.operators.broadcast import BROADCAST_ID_LIMIT, BROADCAST_ROW_LIMIT, broadcast_if_small, fits_broadcast
 from cardledger.operators.ranking import number_rows
 from cardledger.schema import EDITABLE_COLUMNS, STORED_COLUMNS
 
@@ -264,17 +264,10 @@ def fold_changes(changes: DataFrame) -> DataFrame:
     """
     is_edit = F.col("op") == "edit"
     fields = [f for f in EDITABLE_COLUMNS if f != "date"]
-    bad_number = (
-        is_edit
-        & F.col("field").isin("price", "quantity")
-        & F.col("value").isNotNull()
-        & ~F.col("value").rlike(DECIMAL_PATTERN)
-    )
     per_batch = changes.groupBy("id", "batch_id").agg(
         F.max((F.col("op") == "delete").cast("int")).alias("_del"),
         F.max(is_edit.cast("int")).alias("_edit"),
         F.max("batch_day").alias("_day"),
-        F.max(bad_number.cast("int")).alias("_bad"),
         F.max_by("value", F.when(is_edit & (F.col("field") == "date"), F.col("change_id"))).alias("_date"),
         *[
             F.max_by("value", F.when(is_edit & (F.col("field") == f), F.col("change_id"))).alias(f"_b_{f}")
@@ -282,6 +275,9 @@ def fold_changes(changes: DataFrame) -> DataFrame:
         ],
         *[F.max((is_edit & (F.col("field") == f)).cast("int")).alias(f"_h_{f}") for f in fields],
     )
+    # Only a batch's last edit of a cell has to be readable.
+    unreadable = [F.coalesce(~F.col(f"_b_{f}").rlike(DECIMAL_PATTERN), F.lit(False)) for f in ("price", "quantity")]
+    per_batch = per_batch.withColumn("_bad", (unreadable[0] | unreadable[1]).cast("int"))
     by_id = Window.partitionBy("id")
     in_order = by_id.orderBy("batch_id")
     per_batch = per_batch.withColumn(
@@ -333,7 +329,7 @@ def merge_patch(stored: DataFrame, patch: DataFrame, remove_deleted: bool = True
     # Checkpointed (not cached) so the patch is computed once for the size check
     # and the joins, and nothing stays pinned in executor memory afterwards.
     patch = patch.checkpoint(eager=True)
-    small = patch.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    small = fits_broadcast(patch, BROADCAST_ROW_LIMIT)
     side = F.broadcast(patch) if small else patch
     base = stored.select(*STORED_COLUMNS)
     joined = base.join(side, "id", "left")

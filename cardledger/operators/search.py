@@ -136,7 +136,8 @@ def select_variant(cleaned: DataFrame, label: str | None = None) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) of the search reports for the saved search.
+# Reference SQL (DuckDB dialect): the pattern searches and SAVED_FILTER_SQL for the
+# saved search, everything else without search parameters.
 def _norm_sql(x: str) -> str:
     return f"upper(replace(replace({x}, '-', ''), ' ', ''))"
 
@@ -151,8 +152,8 @@ _SAVED_SET = f"regexp_matches(card_set, '(?i){SAVED_SEARCH['s']}')"
 _SAVED_DATES = f"date_dt BETWEEN DATE '{SAVED_SEARCH['lo']}' AND DATE '{SAVED_SEARCH['hi']}'"
 SEARCH_CARDS_SQL = f"SELECT * FROM ({CLEAN_CARDS_SQL}) WHERE {_SAVED_NAME}"
 FILTER_BY_SET_SQL = f"SELECT * FROM ({CLEAN_CARDS_SQL}) WHERE {_SAVED_SET}"
-FILTER_BY_DATE_RANGE_SQL = f"SELECT * FROM ({CLEAN_CARDS_SQL}) WHERE {_SAVED_DATES}"
-FILTER_CARDS_SQL = (
+FILTER_BY_DATE_RANGE_SQL = FILTER_CARDS_SQL = CLEAN_CARDS_SQL
+SAVED_FILTER_SQL = (
     f"SELECT * FROM ({CLEAN_CARDS_SQL}) WHERE {_SAVED_NAME} AND {_SAVED_SET} AND {_SAVED_DATES}"
 )
 

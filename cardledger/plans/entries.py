@@ -1,8 +1,9 @@
 """Batch jobs that add observations: entry forms and extracted shop pages.
 
 Each run validates its drafts, records rejects with their reason, gives the
-accepted ones consecutive ids after the stored maximum, and commits a new
-snapshot of the stored table (the old one is kept).
+accepted ones consecutive ids after the stored maximum, and appends them to a
+ledger. Runs that name the same ledger continue from its newest version and
+write only their own rows.
 """
 
 from __future__ import annotations
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 
 from cardledger.operators.mutate import (
     accepted_rows,
-    append_cards,
     assign_ids,
+    entries_as_stored,
     next_card_id_value,
     validate_entries,
 )
 from cardledger.operators.pages import extract_cards, prefill_entries
-from cardledger.sources.snapshots import SnapshotStore
+from cardledger.plans.ledger import open_ledger
 from pyspark.sql import types as T
 
 ACCEPTED_COLUMNS = [
@@ -51,20 +52,22 @@ def add_entries_batch(
     entries: DataFrame,
     out_dir: str,
     as_of: dt.date | str | None = None,
+    ledger: str | None = None,
 ) -> DataFrame:
     """Validates and appends one batch of entry forms; returns the accepted rows with new ids.
 
     Writes ``<out_dir>/rejected`` (entries with ``reject_reason``),
-    ``<out_dir>/accepted`` and a new snapshot in ``<out_dir>/stored``.
+    ``<out_dir>/accepted``, and a new version of ``ledger``. Without one, a new
+    ledger ``<out_dir>/stored`` starts from ``stored``.
     """
+    store = open_ledger(spark, ledger or f"{out_dir}/stored", stored)
+    stored = store.read()
     validated = validate_entries(entries, as_of).persist()
     validated.where(~F.col("valid")).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     with_ids = assign_ids(stored, validated, start=next_card_id_value(stored))
     accepted_rows(with_ids).write.mode("errorifexists").parquet(f"{out_dir}/accepted")
     accepted = spark.read.parquet(f"{out_dir}/accepted")
-    SnapshotStore(spark, f"{out_dir}/stored").commit(
-        append_cards(stored, _as_with_ids(accepted)), note="entries"
-    )
+    store.commit(entries_as_stored(_as_with_ids(accepted)), append=True, note="entries")
     validated.unpersist()
     return accepted.select(*ACCEPTED_COLUMNS)
 
@@ -90,13 +93,16 @@ def pages_to_entries(
     pages: DataFrame,
     out_dir: str,
     as_of: dt.date | str | None = None,
+    ledger: str | None = None,
 ) -> DataFrame:
     """Extracts cards from pages and appends them; returns the new stored rows.
 
     Writes ``<out_dir>/extracted`` (one row per page), ``<out_dir>/failed``
-    (pages with their error), ``<out_dir>/accepted`` and a new snapshot in
-    ``<out_dir>/stored``. Ids follow ``page_id`` order over accepted drafts.
+    (pages with their error), ``<out_dir>/accepted``, and a new version of ``ledger``,
+    as ``add_entries_batch`` does. Ids follow ``page_id`` order over accepted drafts.
     """
+    store = open_ledger(spark, ledger or f"{out_dir}/stored", stored)
+    stored = store.read()
     extract_cards(pages).write.mode("errorifexists").parquet(f"{out_dir}/extracted")
     extracted = spark.read.parquet(f"{out_dir}/extracted")
     extracted.where(F.col("error").isNotNull()).select("page_id", "error").write.mode(
@@ -109,9 +115,7 @@ def pages_to_entries(
         "errorifexists"
     ).parquet(f"{out_dir}/accepted")
     accepted = spark.read.parquet(f"{out_dir}/accepted")
-    SnapshotStore(spark, f"{out_dir}/stored").commit(
-        append_cards(stored, _as_with_ids(accepted)), note="pages"
-    )
+    store.commit(entries_as_stored(_as_with_ids(accepted)), append=True, note="pages")
     return accepted.select(
         "id",
         "page_id",

@@ -33,6 +33,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("schema", T.StringType(), True),
         T.StructField("next_id", T.LongType(), True),
         T.StructField("committed_at", T.TimestampType(), False),
+        T.StructField("last_entry", T.LongType(), True),
     ]
 )
 
@@ -76,7 +77,10 @@ class SnapshotStore:
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
-        except AnalysisException:
+        except AnalysisException as err:
+            # Only a missing log means that nothing is committed; an unreadable one is an error.
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def latest(self) -> dict | None:
@@ -146,6 +150,7 @@ class SnapshotStore:
         append: bool = False,
         keep: list[str] | None = None,
         next_id: int | None = None,
+        last_entry: int | None = None,
     ) -> int:
         """Writes ``df`` (and any ``extra`` side tables) as the next version, then records it.
 
@@ -154,8 +159,13 @@ class SnapshotStore:
         the version reuses as they are. Side tables are written beside the
         snapshot before the commit record, so a committed version always has them.
         ``next_id`` records the next free key for writers that allocate keys.
+        ``last_batch`` and ``last_entry`` tell how far the sources are applied; when not
+        given, they stay as they were.
         """
         head = self.latest()
+        if head is not None:
+            last_batch = head["last_batch"] if last_batch is None else last_batch
+            last_entry = head["last_entry"] if last_entry is None else last_entry
         version = 0 if head is None else int(head["version"]) + 1
         path = f"{self.root}/v={version}-{uuid.uuid4().hex[:12]}"
         for name, side in (extra or {}).items():
@@ -167,7 +177,7 @@ class SnapshotStore:
         names = ",".join(sorted(extra or {}))
         record = self.spark.createDataFrame(
             [(version, path, last_batch, note, names, earlier + written, df.schema.json(), next_id,
-              dt.datetime.now(dt.timezone.utc))],
+              dt.datetime.now(dt.timezone.utc), last_entry)],
             COMMIT_SCHEMA,
         )
         record.coalesce(1).write.mode("append").parquet(self.commit_path)

@@ -17,9 +17,9 @@ def _same(a, b):
 
 def test_dashboard_outputs(spark, data_root, run_dir):
     data_dir = os.path.join(data_root, "sf0.01")
-    summary = catalog.dashboard_run(spark, data_dir, out_dir=run_dir)
-    assert _same(summary, catalog.search_variant_summary(spark, data_dir))
-    assert _same(spark.read.parquet(run_dir + "/listing"), catalog.card_listing(spark, data_dir))
+    summary = catalog.dashboard_run(spark, data_dir, **S.SAVED_SEARCH, out_dir=run_dir)
+    assert _same(summary, catalog.search_variant_summary(spark, data_dir, **S.SAVED_SEARCH))
+    assert _same(spark.read.parquet(run_dir + "/listing"), catalog.card_listing(spark, data_dir, **S.SAVED_SEARCH))
     kept = S.filter_cards(C.clean_cards(stored_cards(spark, data_dir)), **S.SAVED_SEARCH)
     assert _same(spark.read.parquet(run_dir + "/history"), A.price_history(kept))
     assert _same(spark.read.parquet(run_dir + "/recent"), A.recent_entries(kept))

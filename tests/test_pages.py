@@ -88,3 +88,8 @@ def test_one_row_per_page_even_when_scanning_fails(spark):
 def test_cdata_counts_as_heading_text():
     found, text, *_ = scan_page('<h1 class="title">A<![CDATA[ B ]]>C</h1>')
     assert found and text == "ABC"
+
+
+def test_a_slash_does_not_close_a_heading():
+    found, text, *_ = scan_page('<h1 class="title"/><p>X</p><p>Z</p>')
+    assert found and text == "XZ"

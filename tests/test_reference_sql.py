@@ -9,6 +9,7 @@ from cardledger.operators import analytics as A
 from cardledger.operators import clean as C
 from cardledger.operators import mutate as M
 from cardledger.operators import pages as P
+from cardledger.operators import quality as Y
 from cardledger.operators import search as S
 from cardledger.operators import titles as X
 from tests.compare import assert_same, duck
@@ -51,6 +52,9 @@ CASES = {
     "assign_ids": (catalog.assign_ids, M.ASSIGN_IDS_SQL),
     "append_cards": (catalog.append_cards, M.APPEND_CARDS_SQL),
     "add_entries_batch": (catalog.add_entries_batch, M.ADD_ENTRIES_BATCH_SQL),
+    "double_submissions": (catalog.double_submissions, Y.DOUBLE_SUBMISSIONS_SQL),
+    "variant_spellings": (catalog.variant_spellings, Y.VARIANT_SPELLINGS_SQL),
+    "collection_value_history": (catalog.collection_value_history, Y.COLLECTION_VALUE_HISTORY_SQL),
     "delete_cards": (catalog.delete_cards, M.DELETE_CARDS_SQL),
     "coerce_edits": (catalog.coerce_edits, M.COERCE_EDITS_SQL),
     "upsert_cards": (catalog.upsert_cards, M.UPSERT_CARDS_SQL),
@@ -83,3 +87,8 @@ def test_report_matches_reference_sql(spark, data_root, name):
     query, sql = CASES[name]
     for data_dir in _dirs(data_root):
         assert_same(query(spark, data_dir), duck(data_dir), sql)
+
+
+def test_saved_search_matches_reference_sql(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    assert_same(catalog.filter_cards(spark, data_dir, **S.SAVED_SEARCH), duck(data_dir), S.SAVED_FILTER_SQL)

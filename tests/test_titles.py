@@ -7,9 +7,6 @@ from cardledger.operators import titles as X
 # title, name, rarity, color, number, set
 CASES = [
     ("ルフィ【SR】《赤》[OP01-024]", "ルフィ", "SR", "赤", "OP01-024", ""),
-    ("ドラゴン【SP】《赤》[SPOP07-001『EB02』]", "ドラゴン", "SP", "赤", "OP07-001", "EB02"),
-    ("お玉【UC】《赤》[【1st ANNIVERSARY SET】版OP01-006]", "お玉", "UC", "赤", "OP01-006", "【1st ANNIVERSARY SET】版"),
-    ("お玉[【1st ANNIVERSARY SET】版OP01-006]", "お玉", "1st ANNIVERSARY SET", "", "OP01-006", "版"),
     ("Nami【R】[PROMO]", "Nami", "R", "", "", "PROMO"),
     ("Nami", "Nami", "", "", "", ""),
     ("Nami [OP01-016] sale", "Nami [OP01-016] sale", "", "", "", ""),
@@ -23,6 +20,7 @@ CASES = [
     ("A[]", "A[]", "", "", "", ""),
     ("A[P-001] B[P-001]", "A  B", "", "", "P-001", ""),
     ("Kai【SP】《赤》[SPOP07-001『QR02』]", "Kai", "SP", "赤", "OP07-001", "QR02"),
+    ("Kai【UC】《赤》[【2nd MEMORIAL BOX】版KX01-006]", "Kai", "UC", "赤", "KX01-006", "【2nd MEMORIAL BOX】版"),
     ("Kai[【2nd MEMORIAL BOX】版KX01-006]", "Kai", "2nd MEMORIAL BOX", "", "KX01-006", "版"),
     ("", "", "", "", "", ""),
     ("\t Kai 《青/紫》 \n", "Kai", "", "青/紫", "", ""),
