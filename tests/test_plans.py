@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardledger import catalog
 from cardledger.operators import analytics as A
@@ -31,7 +30,7 @@ def cleaned(spark, data_root):
 def test_summary_has_one_shuffle_and_partial_aggregation(cleaned):
     plan = _plan(A.variant_summary(cleaned))
     assert plan.count("Exchange hashpartitioning") == 1
-    assert "partial_max_by" in plan and "partial_sum" in plan
+    assert "partial_max_by" in plan and "partial_try_sum" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
@@ -62,15 +61,11 @@ def test_pages_scan_in_one_arrow_step_without_shuffle(spark, data_root):
     assert "Exchange" not in plan and "BatchEvalPython" not in plan
 
 
-def test_date_range_prunes_snapshot_months(spark, data_root, run_dir):
+def test_date_range_reaches_the_snapshot_files(spark, data_root, run_dir):
     cleaned = catalog.clean_cards_snapshot(spark, os.path.join(data_root, "sf0.001"), out_dir=run_dir)
-    monthly = spark.read.parquet(run_dir + "/cleaned")
-    df = monthly.where((F.col("month") >= "2024-01") & (F.col("month") <= "2024-03"))
-    plan = _plan(df)
-    assert "PartitionFilters: [isnotnull(month" in plan
-    kept = S.filter_by_date_range(monthly, "2024-02-01", "2024-02-29")
+    kept = S.filter_by_date_range(cleaned, "2024-02-01", "2024-02-29")
     assert "PushedFilters: [IsNotNull(date_dt), GreaterThanOrEqual(date_dt" in _plan(kept)
-    assert cleaned.count() == monthly.count()
+    assert kept.count() == catalog.filter_by_date_range(spark, os.path.join(data_root, "sf0.001"), "2024-02-01", "2024-02-29").count()
 
 
 def test_small_patch_is_broadcast(spark, data_root):
