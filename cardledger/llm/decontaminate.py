@@ -18,7 +18,7 @@ from math import floor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
@@ -104,6 +104,15 @@ def find_benchmark_leaks(
     nothing, as do null and blank documents. Repeated document rows give
     repeated results.
     """
+    found = None
+    for index in _item_indexes(benchmark, shingle_words, threshold):
+        part = _scan(docs, index)
+        found = part if found is None else found.union(part)
+    return found
+
+
+def _item_indexes(benchmark: DataFrame, shingle_words: int, threshold: float) -> Iterator[ItemIndex]:
+    """The distinct items in blocks of bounded size; one empty block when there are none."""
     texts = (
         benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
         .groupBy("text")
@@ -111,13 +120,9 @@ def find_benchmark_leaks(
         .withColumn("block", _block_number(benchmark))
         .checkpoint()
     )
-    blocks = [row["block"] for row in texts.select("block").distinct().collect()] or [0]
-    found = None
-    for block in blocks:
+    for block in [row["block"] for row in texts.select("block").distinct().collect()] or [0]:
         items = [(row["item_id"], row["text"]) for row in texts.where(F.col("block") == block).collect()]
-        part = _scan(docs, ItemIndex(items, shingle_words, threshold))
-        found = part if found is None else found.union(part)
-    return found
+        yield ItemIndex(items, shingle_words, threshold)
 
 
 def _block_number(benchmark: DataFrame):
@@ -148,7 +153,24 @@ def _scan(docs: DataFrame, index: ItemIndex) -> DataFrame:
     )
 
 
-def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; all columns are kept."""
-    leaked = find_benchmark_leaks(docs, benchmark, **options).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, docs["doc_id"] == leaked["leaked_id"], "left_anti")
+def drop_leaked_documents(
+    docs: DataFrame, benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
+    """``docs`` without the documents that contain a benchmark item; all columns are kept.
+
+    Each row is judged by its own text, so rows that repeat an id, or have none, are judged alike.
+    Nothing is shuffled.
+    """
+    for index in _item_indexes(benchmark, shingle_words, threshold):
+        docs = docs.where(~_contains_item(docs["text"], index))
+    return docs
+
+
+def _contains_item(text: Column, index: ItemIndex) -> Column:
+    shared = SparkSession.active().sparkContext.broadcast(index)
+
+    @F.arrow_udf("boolean")
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array([any(True for _ in shared.value.contained(text.as_py())) for text in texts], pa.bool_())
+
+    return search(text)

@@ -74,18 +74,44 @@ def simhash_groups(
         "bits", F.coalesce("component", "first_id").alias("component_id")
     )
     return marked.join(grouped, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", _digits(F.col("bits")).alias("fingerprint"), "component_id"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, one with the smallest id.
 
-    All columns are kept. Documents without an id are kept too: no group can name them.
+    All columns are kept. Where rows repeat an id, or have none, each is judged by its
+    own text: a group whose smallest id occurs several times keeps one of those rows, and
+    texts that only rows without an id have keep one row for each fingerprint.
     """
-    groups = simhash_groups(docs, **options)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    groups = simhash_groups(docs, shingle_words, max_bits)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("other_id"))
+    unclear = groups.groupBy(F.col("doc_id").alias("other_id")).count().where("other_id IS NULL OR count > 1")
+    unclear = unclear.select("other_id").checkpoint()
+    if unclear.isEmpty():
+        return docs.join(copies, docs["doc_id"] == copies["other_id"], "left_anti")
+    others = copies.union(unclear)
+    clear = docs.where(docs["doc_id"].isNotNull()).join(others, docs["doc_id"] == others["other_id"], "left_anti")
+    first = groups.where("doc_id <=> component_id").select("fingerprint", "component_id").distinct()
+    rows = docs.join(unclear, docs["doc_id"].eqNullSafe(unclear["other_id"]), "left_semi").select(
+        F.struct(*(docs[name] for name in docs.columns)).alias("row"),
+        docs["doc_id"].alias("row_id"),
+        _digits(fingerprint(docs["text"], shingle_words)).alias("row_fingerprint"),
+    )
+    chosen = (
+        rows.join(first, (F.col("row_fingerprint") == F.col("fingerprint")) & F.col("row_id").eqNullSafe(F.col("component_id")))
+        .groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("alone"))
+        .agg(F.first("row").alias("row"))
+    )
+    return clear.union(chosen.select("row.*"))
+
+
+def _digits(bits: Column) -> Column:
+    """A fingerprint as 16 lower-case hexadecimal digits."""
+    return F.lower(F.lpad(F.hex(bits), 16, "0"))
 
 
 def _links(classes: DataFrame, max_bits: int) -> DataFrame:

@@ -45,3 +45,11 @@ def test_many_blocks_and_empty_tables(spark, monkeypatch):
     assert [(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_leaks(docs, benchmark).collect()] == [(1, 1)] * 2
     assert decontaminate.find_benchmark_leaks(docs, benchmark.limit(0)).count() == 0
     assert decontaminate.find_benchmark_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_rows_with_one_id_are_judged_by_their_own_text(spark):
+    item = "one two three four five six"
+    docs = spark.createDataFrame([(1, item), (1, "clean"), (None, item), (None, "clean"), (2, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = decontaminate.drop_leaked_documents(docs, benchmark).collect()
+    assert sorted(kept, key=str) == [(1, "clean"), (2, None), (None, "clean")]

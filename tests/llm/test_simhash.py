@@ -74,5 +74,15 @@ def test_odd_rows(spark):
     found = simhash.simhash_groups(docs).collect()
     assert len(found) == 4
     assert {r.component_id for r in found if r.fingerprint != "0" * 16} == {1}
-    assert simhash.drop_near_duplicates(docs).count() == 4
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert sorted(kept, key=str) == [(1, "a b c"), (None, None)]
     assert simhash.simhash_groups(docs.where(F.lit(False))).count() == 0
+
+
+def test_rows_with_one_id_are_judged_by_their_own_text(spark):
+    rows = [(1, "a b c", 1), (5, "a b c", 2), (5, "quite another text", 3), (9, "quite another text", 4), (7, "alone", 5)]
+    rows += [(None, "quite another text", 6), (None, "without id", 7), (None, "without id", 7), (5, "quite another text", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int").repartition(3)
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.component_id for r in kept.collect()) == [1, 3, 5, 7]
