@@ -242,12 +242,63 @@ def coerce_edits(changes: DataFrame) -> DataFrame:
     )
 
 
+def _last_edits(changes: DataFrame, *keys: str) -> DataFrame:
+    """The last edit of every cell within each group of ``keys``, and whether the group deletes or edits.
+
+    ``_b_<field>`` holds the text, ``_h_<field>`` tells whether there was an edit, and ``_bad``
+    whether a price or quantity cannot be read. Redelivered copies need no removal: every
+    aggregate here is idempotent.
+    """
+    is_edit = F.col("op") == "edit"
+    fields = [f for f in EDITABLE_COLUMNS if f != "date"]
+    last = changes.groupBy(*keys).agg(
+        F.max((F.col("op") == "delete").cast("int")).alias("_del"),
+        F.max(is_edit.cast("int")).alias("_edit"),
+        F.max("batch_day").alias("_day"),
+        F.max_by("value", F.when(is_edit & (F.col("field") == "date"), F.col("change_id"))).alias("_date"),
+        *[
+            F.max_by("value", F.when(is_edit & (F.col("field") == f), F.col("change_id"))).alias(f"_b_{f}")
+            for f in fields
+        ],
+        *[F.max((is_edit & (F.col("field") == f)).cast("int")).alias(f"_h_{f}") for f in fields],
+    )
+    # Only a group's last edit of a cell has to be readable.
+    unreadable = [F.coalesce(~F.col(f"_b_{f}").rlike(DECIMAL_PATTERN), F.lit(False)) for f in ("price", "quantity")]
+    return last.withColumn("_bad", (unreadable[0] | unreadable[1]).cast("int"))
+
+
+def _unless_bad(bad: Column, value: Column) -> Column:
+    return F.when(bad, F.raise_error(F.lit("non-numeric price or quantity edit"))).otherwise(value).cast("boolean")
+
+
+def fold_change_set(changes: DataFrame, day: dt.date | str | None = None) -> DataFrame:
+    """The patch of a change log taken as one batch whose replacement day is ``day``.
+
+    The columns are those of ``fold_changes``. A single batch has no order to
+    respect, so one aggregation by id does all the work.
+    """
+    last = _last_edits(changes.withColumn("batch_day", day_or_today(day)), "id")
+    edited = (F.col("_del") == 0) & (F.col("_edit") == 1)
+    cols = [
+        F.col("id"),
+        _unless_bad((F.col("_del") == 0) & (F.col("_bad") == 1), F.col("_del") == 1).alias("deleted"),
+        F.lit(False).alias("fresh"),
+        edited.alias("edited"),
+        F.when(edited, F.col("_date")).alias("date_text"),
+        F.when(edited & F.col("_date").isNull(), F.col("_day")).alias("date_fallback"),
+    ]
+    for f in EDITABLE_COLUMNS:
+        if f != "date":
+            cols.append((edited & (F.col(f"_h_{f}") == 1)).alias(f"e_{f}"))
+            cols.append(_typed_edit(F.lit(f), F.when(edited, F.col(f"_b_{f}"))).alias(f"v_{f}"))
+    return last.select(*cols)
+
+
 def fold_changes(changes: DataFrame) -> DataFrame:
     """Folds a change log (any number of batches) into one patch per touched id.
 
     ``changes`` needs ``change_id, batch_id, id, op, field, value`` and a
     ``batch_day`` date (the day used when a row's date has to be replaced).
-    Redelivered copies need no removal: every aggregate here is idempotent.
     Columns of the result:
 
     * ``id``; ``deleted``: the row is removed (its last touching batch deletes it);
@@ -262,22 +313,8 @@ def fold_changes(changes: DataFrame) -> DataFrame:
     and aggregate steps that all reuse the shuffle by ``id``. A window holds one
     id's batches, at most the number of saves, whatever its record count.
     """
-    is_edit = F.col("op") == "edit"
     fields = [f for f in EDITABLE_COLUMNS if f != "date"]
-    per_batch = changes.groupBy("id", "batch_id").agg(
-        F.max((F.col("op") == "delete").cast("int")).alias("_del"),
-        F.max(is_edit.cast("int")).alias("_edit"),
-        F.max("batch_day").alias("_day"),
-        F.max_by("value", F.when(is_edit & (F.col("field") == "date"), F.col("change_id"))).alias("_date"),
-        *[
-            F.max_by("value", F.when(is_edit & (F.col("field") == f), F.col("change_id"))).alias(f"_b_{f}")
-            for f in fields
-        ],
-        *[F.max((is_edit & (F.col("field") == f)).cast("int")).alias(f"_h_{f}") for f in fields],
-    )
-    # Only a batch's last edit of a cell has to be readable.
-    unreadable = [F.coalesce(~F.col(f"_b_{f}").rlike(DECIMAL_PATTERN), F.lit(False)) for f in ("price", "quantity")]
-    per_batch = per_batch.withColumn("_bad", (unreadable[0] | unreadable[1]).cast("int"))
+    per_batch = _last_edits(changes, "id", "batch_id")
     by_id = Window.partitionBy("id")
     in_order = by_id.orderBy("batch_id")
     per_batch = per_batch.withColumn(
@@ -304,10 +341,7 @@ def fold_changes(changes: DataFrame) -> DataFrame:
     deleted = ~has_edits & F.col("_last_del").isNotNull()
     cols = [
         F.col("id"),
-        F.when(F.col("_bad") == 1, F.raise_error(F.lit("non-numeric price or quantity edit")))
-        .otherwise(deleted)
-        .cast("boolean")
-        .alias("deleted"),
+        _unless_bad(F.col("_bad") == 1, deleted).alias("deleted"),
         (has_edits & F.col("_last_del").isNotNull()).alias("fresh"),
         has_edits.alias("edited"),
         date_text.alias("date_text"),
@@ -377,11 +411,6 @@ def merge_patch(stored: DataFrame, patch: DataFrame, remove_deleted: bool = True
     return updated.unionByName(inserted)
 
 
-def one_change_set(changes: DataFrame, day: dt.date | str | None = None) -> DataFrame:
-    """A change log taken as a single batch whose replacement day is ``day``."""
-    return changes.withColumn("batch_id", F.lit(0).cast("long")).withColumn("batch_day", day_or_today(day))
-
-
 def logged_batches(changes: DataFrame) -> DataFrame:
     """A change log with each batch's replacement day: the UTC day of its save."""
     return changes.withColumn("batch_day", utc_day(F.col("saved_at")))
@@ -389,12 +418,12 @@ def logged_batches(changes: DataFrame) -> DataFrame:
 
 def upsert_cards(stored: DataFrame, changes: DataFrame, day: dt.date | str | None = None) -> DataFrame:
     """Edits written into their rows and unknown ids inserted; deleted rows are not removed."""
-    return merge_patch(stored, fold_changes(one_change_set(changes, day)), remove_deleted=False)
+    return merge_patch(stored, fold_change_set(changes, day), remove_deleted=False)
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, day: dt.date | str | None = None) -> DataFrame:
     """One change set: delete rows, then write edits and insert unknown ids."""
-    return merge_patch(stored, fold_changes(one_change_set(changes, day)), remove_deleted=True)
+    return merge_patch(stored, fold_change_set(changes, day), remove_deleted=True)
 
 
 def replay_batches(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -18,10 +18,12 @@ Numbering over all rows (no groups) needs no Python: the partition-local index
 comes from ``monotonically_increasing_id`` right after the sort, and the carry
 table is one row count per partition.
 
-The numbered rows are checkpointed to the shared checkpoint folder before they
+The numbered rows are written to the shared checkpoint folder before they
 are read twice: range bounds come from sampling, so a second computation could
-cut the partitions differently. The checkpoint also cuts the lineage, so a lost
-executor does not force the range shuffle to be redone.
+cut the partitions differently. This also cuts the lineage, so a lost
+executor does not force the range shuffle to be redone. They are written as Parquet,
+which takes about as much space as the input; only a caller that needs the rows
+to stay in order, partition by partition, gets a checkpoint of plain rows.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardledger.session import shuffle_partitions
+from cardledger.session import new_run_dir, shuffle_partitions
 
 _GROUP = "_nr_group"
 _PID = "_nr_pid"
@@ -136,8 +138,17 @@ def _with_numbers(
     return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
+def _store(df: DataFrame, in_order: bool) -> DataFrame:
+    """``df`` computed once and read back from shared storage."""
+    if in_order:
+        return df.checkpoint()
+    path = new_run_dir(df.sparkSession, "numbered")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _number_all(
-    df: DataFrame, order: Sequence[Column], name: str, n_parts: int, next_flag: str | None
+    df: DataFrame, order: Sequence[Column], name: str, n_parts: int, next_flag: str | None, in_order: bool
 ) -> DataFrame:
     """Global numbering without Python: a partition-local index plus the row counts of earlier partitions.
 
@@ -146,16 +157,12 @@ def _number_all(
     counts table has one row per partition, so its prefix sums are computed in
     one small window and broadcast back.
     """
-    ranged = (
-        df.repartitionByRange(n_parts, *order)
-        .sortWithinPartitions(*order)
-        .select(
-            "*",
-            F.spark_partition_id().alias(_PID),
-            (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias(_LOCAL),
-        )
-        .checkpoint(eager=True)
+    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).select(
+        "*",
+        F.spark_partition_id().alias(_PID),
+        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias(_LOCAL),
     )
+    ranged = _store(ranged, in_order)
     sizes = ranged.groupBy(_PID).agg(F.max(_LOCAL).alias("_nr_count"))
     offsets = sizes.select(
         F.col(_PID).alias("_nr_opid"),
@@ -185,6 +192,7 @@ def number_rows(
     name: str = "position",
     partitions: int | None = None,
     next_flag: str | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
     """Adds ``name``: 1, 2, 3, ... within each group of ``by`` (or over all rows) in ``order``.
 
@@ -192,15 +200,16 @@ def number_rows(
     so the numbers do not depend on how the input was split. With ``next_flag``,
     a boolean column of that name tells whether a later row of the same group
     exists (so a group has two or more rows exactly where ``name >= 2`` or the
-    flag is set).
+    flag is set). With ``in_order`` the result's partitions are consecutive sorted
+    slices; otherwise only the numbers tell the order.
 
-    Runs eagerly: the numbered rows are checkpointed before being combined.
+    Runs eagerly: the numbered rows are written before being combined.
     """
     spark = df.sparkSession
     n_parts = partitions or shuffle_partitions(spark)
     by = list(by)
     if not by:
-        return _number_all(df, order, name, n_parts, next_flag)
+        return _number_all(df, order, name, n_parts, next_flag, in_order)
     if len(by) == 1:
         group = F.col(by[0])
     else:
@@ -220,7 +229,7 @@ def number_rows(
             T.StructField(_NEXT, T.BooleanType(), False),
         ]
     )
-    numbered = ranged.mapInArrow(_number_partition, out_schema).checkpoint(eager=True)
+    numbered = _store(ranged.mapInArrow(_number_partition, out_schema), in_order)
 
     edges = numbered.where(F.col(_EDGE) != 0).select(_PID, _GROUP, _LOCAL, _EDGE)
     runs = (

@@ -43,7 +43,7 @@ def export_records(cleaned: DataFrame) -> DataFrame:
     """The export's records in file order, with ``position`` counting from 1."""
     from cardledger.operators.ranking import number_rows
 
-    return number_rows(cleaned, export_order(), name="position")
+    return number_rows(cleaned, export_order(), name="position", in_order=True)
 
 
 def write_records(records: DataFrame, columns: list[str], path: str, single_file: bool = False) -> None:

@@ -25,7 +25,6 @@ def spark():
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         session.sparkContext.setCheckpointDir(path)
-        session.conf.set("spark.checkpoint.dir", path)
     yield session
 
 

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cardledger.operators import ranking
 from cardledger.operators.ranking import number_rows
 
 
@@ -43,3 +44,12 @@ def test_global_numbers(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "id long, g string")
     assert number_rows(df, [F.col("id").asc()], by=["g"]).count() == 0
+
+
+def test_numbered_rows_take_little_more_space_than_the_input(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking, "new_run_dir", lambda *_: str(tmp_path / "numbered"))
+    stored = spark.read.parquet(f"{data_root}/sf0.01/card_prices.parquet")
+    assert ranking.number_rows(stored, [F.col("id").desc()]).count() == stored.count()
+    stored.repartition(8).write.parquet(str(tmp_path / "plain"))
+    numbered, plain = (sum(f.stat().st_size for f in (tmp_path / d).rglob("*.parquet")) for d in ("numbered", "plain"))
+    assert 0 < numbered < 1.5 * plain
