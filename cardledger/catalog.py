@@ -115,7 +115,7 @@ def export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def clean_cards_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Writes the cleaned table (by month) and a quarantine of bad-date rows; returns the cleaned table."""
+    """Writes the cleaned table (in date order) and a quarantine of bad-date rows; returns the cleaned table."""
     return snapshot_jobs.clean_cards_snapshot(
         spark, _path(data_dir, "card_prices"), out_dir or new_run_dir(spark, "clean_cards_snapshot")
     )
