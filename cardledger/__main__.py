@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("out", nargs="?", help="folder to write the report's rows to")
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
-    for option in ("q", "s", "lo", "hi", "label", "as_of", "day", "root"):
+    for option in ("q", "s", "lo", "hi", "label", "as_of", "day", "root", "older", "newer"):
         parser.add_argument(f"--{option}", default=None)
     args = parser.parse_args(argv)
     found = reports()

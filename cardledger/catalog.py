@@ -7,8 +7,8 @@ parameters a user would set on the dashboard. Jobs that write tables put them
 in a fresh run folder below the session's shared checkpoint folder and return
 what they wrote.
 
-The search reports default to the dashboard's saved search, ``SAVED_SEARCH``;
-pass ``q=None, s=None, lo=None, hi=None`` to search nothing.
+Search parameters that are not given are skipped; only ``search_cards`` and ``filter_by_set``
+have a sample pattern as default.
 """
 
 from __future__ import annotations
@@ -347,6 +347,19 @@ def ledger_cycle(spark: SparkSession, data_dir: str, as_of=None, root: str | Non
     )
 
 
+def version_changes(
+    spark: SparkSession, data_dir: str, root: str | None = None, older: int = 0, newer: int | None = None
+) -> DataFrame:
+    """What changed between two versions of a ledger, by default from its first to its newest."""
+    newer = None if newer is None else int(newer)
+    return ledger_jobs.version_changes(spark, root or f"{data_dir.rstrip('/')}/ledger", int(older), newer)
+
+
+def restore_backup(spark: SparkSession, backup: str, root: str) -> DataFrame:
+    """Rebuilds a ledger's stored table from a CSV backup."""
+    return ledger_jobs.restore_backup(spark, backup, root)
+
+
 # ------------------------------------------------------------ quality and value
 
 
@@ -434,6 +447,11 @@ def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.extract_cards(_pages(spark, data_dir))
 
 
+def appraise_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the card of every fetched page has cost so far in the tracked prices."""
+    return P.appraise_pages(_pages(spark, data_dir), _cleaned(spark, data_dir))
+
+
 def prefill_entries(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Draft entry forms from the extracted pages."""
     return P.prefill_entries(P.extract_cards(_pages(spark, data_dir)), as_of)

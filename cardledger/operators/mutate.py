@@ -30,11 +30,14 @@ from cardledger.functions import (
     DECIMAL_PATTERN,
     day_or_today,
     iso_day,
+    parse_price,
+    parse_quantity,
     plain_number,
     strict_decimal,
     strict_whole,
     utc_day,
 )
+from cardledger.functions.numbers import whole_number
 from cardledger.operators.broadcast import BROADCAST_ID_LIMIT, BROADCAST_ROW_LIMIT, broadcast_if_small, fits_broadcast
 from cardledger.operators.ranking import number_rows
 from cardledger.schema import EDITABLE_COLUMNS, STORED_COLUMNS
@@ -353,6 +356,33 @@ def fold_changes(changes: DataFrame) -> DataFrame:
     return folded.select(*cols)
 
 
+def unreadable_edits(changes: DataFrame) -> DataFrame:
+    """Edits that would be written but hold no readable price or quantity: ``batch_id, id, field, value``.
+
+    Edits of an id that the same batch deletes, and edits that a later record of the
+    batch overwrites, are never written, so they are not listed.
+    """
+    last = _last_edits(logged_batches(changes), "id", "batch_id").where("_del = 0")
+    cells = F.array(
+        *[F.struct(F.lit(f).alias("field"), F.col(f"_b_{f}").alias("value")) for f in ("price", "quantity")]
+    )
+    value = F.col("cell.value")
+    readable = value.rlike(DECIMAL_PATTERN) & ((F.col("cell.field") == "price") | whole_number(value).isNotNull())
+    return (
+        last.select("batch_id", "id", F.explode(cells).alias("cell"))
+        .where(value.isNotNull() & ~readable)
+        .select("batch_id", "id", "cell.field", "cell.value")
+    )
+
+
+def without_failed_edits(changes: DataFrame, failed: DataFrame) -> DataFrame:
+    """The log with the edits of every batch in ``failed`` marked as ``op = 'failed'``; deletes stay."""
+    batches = broadcast_if_small(failed.select("batch_id").distinct(), BROADCAST_ID_LIMIT)
+    marked = changes.join(batches.withColumn("_failed", F.lit(True)), "batch_id", "left")
+    op = F.when(F.col("_failed") & (F.col("op") == "edit"), F.lit("failed")).otherwise(F.col("op"))
+    return marked.withColumn("op", op).select(*changes.columns)
+
+
 def merge_patch(stored: DataFrame, patch: DataFrame, remove_deleted: bool = True) -> DataFrame:
     """Applies a folded patch to the stored table: one new version of it.
 
@@ -411,6 +441,31 @@ def merge_patch(stored: DataFrame, patch: DataFrame, remove_deleted: bool = True
     return updated.unionByName(inserted)
 
 
+def table_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """One row per id that differs between two stored tables: ``id, change, changed``.
+
+    ``change`` is 'insert', 'delete' or 'update'; ``changed`` lists an update's differing columns in
+    ascending order. Price and quantity are compared as the numbers that cleaning reads, other
+    cells as exact text.
+    """
+    cells = sorted(EDITABLE_COLUMNS)
+    read = {"price": parse_price, "quantity": parse_quantity}
+
+    def side(table: DataFrame, name: str) -> DataFrame:
+        return table.select("id", F.struct(*[read.get(c, lambda x: x)(F.col(c)).alias(c) for c in cells]).alias(name))
+
+    both = side(older, "old").join(side(newer, "new"), "id", "full")
+    updated = F.col("old").isNotNull() & F.col("new").isNotNull()
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in cells])
+    )
+    return both.select(
+        "id",
+        F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update").alias("change"),
+        F.when(updated, differing).otherwise(F.array().cast("array<string>")).alias("changed"),
+    ).where((F.col("change") != "update") | (F.size("changed") > 0))
+
+
 def logged_batches(changes: DataFrame) -> DataFrame:
     """A change log with each batch's replacement day: the UTC day of its save."""
     return changes.withColumn("batch_day", utc_day(F.col("saved_at")))

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from cardledger.operators.html_scan import scan_page
 from cardledger.functions import day_or_today
+from cardledger.functions.text import normalize_search_text
 from cardledger.operators.titles import parse_steps
 from cardledger.schema import EXTRACTION_COLUMNS
 
@@ -174,6 +175,50 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     ).select(*EXTRACTION_COLUMNS)
 
 
+def appraise_pages(pages: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """What each page's card has cost so far: count, latest, mean and lowest price of its observations.
+
+    A page matches the cleaned rows with its name, number and rarity, whatever their case,
+    hyphens and spaces. Set and color are not compared, since listings often omit them. Pages
+    with an error, or without a name or number, match nothing.
+    """
+    keys = ["_name", "_number", "_rarity"]
+
+    def keyed(df: DataFrame, rarity: str) -> DataFrame:
+        return df.withColumns(
+            {k: normalize_search_text(F.col(c)) for k, c in zip(keys, ["card_name", "card_number", rarity])}
+        ).withColumn("_usable", (F.col("_name") != "") & (F.col("_number") != ""))
+
+    prices = (
+        keyed(cleaned, "rarity")
+        .where("_usable")
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("record_count"),
+            F.max_by(F.struct("price", "date_dt"), F.struct("date_dt", "id")).alias("_latest"),
+            F.avg("price").alias("avg_price"),
+            F.min("price").alias("min_price"),
+        )
+        .withColumn("_alone", F.lit(0).cast("long"))
+    )
+    found = keyed(extract_cards(pages), "card_rarity")
+    # Pages that match nothing get a key of their own, so that they spread over all tasks.
+    alone = F.when(F.col("_usable"), 0).otherwise(F.col("page_id"))
+    found = found.withColumns({"_alone": alone, "_name": F.when(F.col("_usable"), F.col("_name"))})
+    return found.join(prices, [*keys, "_alone"], "left").select(
+        "page_id",
+        "error",
+        "card_name",
+        "card_number",
+        "card_rarity",
+        F.coalesce("record_count", F.lit(0)).alias("record_count"),
+        F.col("_latest.price").alias("latest_price"),
+        F.col("_latest.date_dt").alias("latest_date"),
+        "avg_price",
+        "min_price",
+    )
+
+
 def select_image_url(pages: DataFrame) -> DataFrame:
     """Picture address of every page that passes the checks and has a heading."""
     return extract_cards(pages).where(F.col("error").isNull()).select("page_id", "image_url")

@@ -18,6 +18,8 @@ from cardledger.operators.analytics import variant_summary
 from cardledger.operators.clean import clean_cards
 from cardledger.plans.changes import apply_change_batches
 from cardledger.schema import STORED_COLUMNS
+from cardledger.sources.cards import conform_stored
+from cardledger.sources.csv_export import read_backup
 from cardledger.sources.snapshots import DEFAULT_BUCKET_IDS, SnapshotStore
 
 
@@ -61,3 +63,34 @@ def ledger_cycle(
     store = open_ledger(spark, root, stored)
     commit_entries(store, entries, as_of)
     return variant_summary(clean_cards(apply_change_batches(spark, stored, changes, root)))
+
+
+def import_table(spark: SparkSession, table: DataFrame, root: str) -> DataFrame:
+    """Loads a whole observation table, typed or text, as the ledger's next version; returns it cleaned.
+
+    Numbers are stored as text that reads back as the same number. Rows without
+    a date stay in the ledger. A missing column fails the job before anything is written.
+    """
+    store = SnapshotStore(spark, root, bucket_ids=DEFAULT_BUCKET_IDS)
+    version = store.commit(conform_stored(table), note="import")
+    return clean_cards(store.read(version))
+
+
+def restore_backup(spark: SparkSession, backup: str, root: str) -> DataFrame:
+    """Rebuilds the stored table from its CSV backup as the ledger's next version; returns it cleaned.
+
+    Ids are kept. The backup writes missing and empty text alike; a name comes back as
+    missing, the other columns as ''.
+    """
+    return import_table(spark, read_backup(spark, backup), root)
+
+
+def version_changes(spark: SparkSession, root: str, older: int, newer: int | None = None) -> DataFrame:
+    """What changed between two versions of a ledger (``newer`` defaults to its newest).
+
+    Versions share the folders of all id ranges that no job touched in between; only the
+    others are read.
+    """
+    store = SnapshotStore(spark, root, bucket_ids=DEFAULT_BUCKET_IDS)
+    newer = store.latest()["version"] if newer is None else newer
+    return M.table_changes(*store.differing(older, newer))

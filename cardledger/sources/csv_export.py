@@ -12,11 +12,13 @@ one part file for small tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, FloatType
+from pyspark.sql.types import DateType, DoubleType, FloatType, StringType, StructField, StructType
 
 from cardledger.functions.numbers import plain_number
+from cardledger.schema import CLEAN_COLUMNS, DEFAULTED_TEXT_COLUMNS
+from cardledger.sources.cards import require_columns
 
 BOM = "﻿"
 
@@ -76,3 +78,23 @@ def export_csv(cleaned: DataFrame, path: str, single_file: bool = False) -> Data
     records = export_records(cleaned)
     write_records(records, cleaned.columns, path, single_file)
     return records
+
+
+def read_backup(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a CSV backup as text, from its folder of part files or one joined file.
+
+    Empty fields are null in ``card_name`` and '' elsewhere. A cell may hold line breaks, so a
+    part file is read by one task.
+    """
+    reader = spark.read.options(
+        multiLine=True, quote='"', escape='"', lineSep="\n", encoding="UTF-8", mode="FAILFAST", maxCharsPerColumn=-1
+    )
+    # The header opens the first part file.
+    first = min(spark.read.text(path).inputFiles())
+    names = [name.removeprefix(BOM) for name in reader.option("header", True).csv(first).columns]
+    records = reader.option("header", False).schema(StructType([StructField(n, StringType()) for n in names])).csv(path)
+    require_columns(records, CLEAN_COLUMNS, "CSV backup")
+    header = F.coalesce(F.col("id"), F.lit("")).isin("id", BOM + "id")
+    return records.where(~header).select(
+        *[F.coalesce(c, F.lit("")).alias(c) if c in DEFAULTED_TEXT_COLUMNS else c for c in CLEAN_COLUMNS]
+    )

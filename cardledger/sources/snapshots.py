@@ -109,6 +109,18 @@ class SnapshotStore:
             parts = [p for p in parts if _bucket_of(p) in buckets]
         return self._read_parts(parts, head["schema"])
 
+    def differing(self, older: int, newer: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of two versions, without the part folders that both share."""
+        records = [self._record(v) for v in (older, newer)]
+        if None in records:
+            raise ValueError(f"versions {older} and {newer} are not both committed in {self.root}")
+        parts = [r["parts"] if r["parts"] is not None else [r["path"]] for r in records]
+        shared = set(parts[0]) & set(parts[1])
+        first, second = (
+            self._read_parts([p for p in own if p not in shared], r["schema"]) for own, r in zip(parts, records)
+        )
+        return first, second
+
     def buckets_of(self, keys: DataFrame) -> set[int]:
         """The key ranges holding ``keys`` (a bounded set: one number per range)."""
         rows = keys.select(F.floor(F.col(self.key) / F.lit(self.bucket_ids)).alias("b")).distinct().collect()
