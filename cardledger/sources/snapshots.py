@@ -2,7 +2,7 @@
 
 Plain Parquet folders cannot be updated in place, so every change to the
 stored table writes a new snapshot folder and then records it in a commit log
-(itself an append-only Parquet table). A snapshot whose commit record is
+(one small Parquet folder per version). A snapshot whose commit record is
 missing was never committed and is ignored; old snapshots are kept.
 
 A version may consist of several part folders: an append writes only the new
@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -43,6 +44,9 @@ SIDE_COMMIT = "ledger_commit"
 # Ids per bucket of a bucketed store: about 4M rows, a few hundred MB of Parquet.
 DEFAULT_BUCKET_IDS = 1 << 22
 
+# Part folders that appends may leave in one range before it is written anew.
+MAX_RANGE_PARTS = 64
+
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Writes ``df`` as Parquet at ``path`` and returns the path."""
@@ -56,7 +60,7 @@ def _bucket_of(part: str) -> int | None:
 
 
 class SnapshotStore:
-    """Versions ``<root>/v=<n>-<attempt>`` plus the commit log ``<root>/_commits``.
+    """Versions ``<root>/v=<n>-<attempt>`` plus the commit records ``<root>/_commits/<n>``.
 
     Each write attempt goes to a folder of its own, so a failed attempt never
     has to be cleaned up before a retry and nothing is overwritten.
@@ -65,34 +69,62 @@ class SnapshotStore:
     values, one part folder per range. ``commit_update`` then re-reads and
     rewrites only the ranges that hold the keys it is given; every other
     range's folder is carried into the new version as it is.
+
+    Appends add part folders. An append that finds ``MAX_RANGE_PARTS`` of them in one range (or in
+    a table without ranges) writes that range anew as one, through ``merge``, so the list of
+    parts stays short.
     """
 
-    def __init__(self, spark: SparkSession, root: str, bucket_ids: int | None = None, key: str = "id"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        bucket_ids: int | None = None,
+        key: str = "id",
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.commit_path = f"{self.root}/_commits"
         self.bucket_ids = bucket_ids
         self.key = key
+        self.merge = merge
+        self._newest = -1
 
-    def commits(self) -> DataFrame:
+    def _log(self, path: str, **options) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
+            return self.spark.read.schema(COMMIT_SCHEMA).options(**options).parquet(path)
         except AnalysisException as err:
             # Only a missing log means that nothing is committed; an unreadable one is an error.
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+            return None
+
+    def commits(self) -> DataFrame:
+        """All commit records."""
+        log = self._log(self.commit_path, recursiveFileLookup=True)
+        return self.spark.createDataFrame([], COMMIT_SCHEMA) if log is None else log
+
+    def _record(self, version: int) -> dict | None:
+        log = self._log(f"{self.commit_path}/{version}")
+        row = None if log is None else log.first()
+        return None if row is None else row.asDict()
 
     def latest(self) -> dict | None:
-        """The newest commit record, or None when nothing is committed."""
-        rows = self.commits().orderBy("version", ascending=False).limit(1).collect()
-        return rows[0].asDict() if rows else None
+        """The newest commit record, or None when nothing is committed.
 
-    def _record(self, version: int | None) -> dict | None:
-        if version is None:
-            return self.latest()
-        rows = self.commits().where(f"version = {int(version)}").collect()
-        return rows[0].asDict() if rows else None
+        Versions have no gaps, so the newest is found by doubling steps and halving,
+        which reads few records however many there are.
+        """
+        newest, head, step, growing = self._newest, None, 1, True
+        while step:
+            found = self._record(newest + step)
+            if found:
+                newest, head = newest + step, found
+            growing = growing and bool(found)
+            step = step * 2 if growing else step // 2
+        self._newest = newest
+        return head or (self._record(newest) if newest >= 0 else None)
 
     def _read_parts(self, parts: list[str], schema_json: str | None) -> DataFrame:
         if parts:
@@ -101,7 +133,7 @@ class SnapshotStore:
 
     def read(self, version: int | None = None, buckets: set[int] | None = None) -> DataFrame | None:
         """A committed version (the newest by default), or None; ``buckets`` limits it to those ranges."""
-        head = self._record(version)
+        head = self.latest() if version is None else self._record(int(version))
         if head is None:
             return None
         parts = head["parts"] if head["parts"] is not None else [head["path"]]
@@ -111,7 +143,7 @@ class SnapshotStore:
 
     def differing(self, older: int, newer: int) -> tuple[DataFrame, DataFrame]:
         """The rows of two versions, without the part folders that both share."""
-        records = [self._record(v) for v in (older, newer)]
+        records = [self._record(int(v)) for v in (older, newer)]
         if None in records:
             raise ValueError(f"versions {older} and {newer} are not both committed in {self.root}")
         parts = [r["parts"] if r["parts"] is not None else [r["path"]] for r in records]
@@ -182,17 +214,22 @@ class SnapshotStore:
         path = f"{self.root}/v={version}-{uuid.uuid4().hex[:12]}"
         for name, side in (extra or {}).items():
             self._write_side(side, self._side_path(name, path))
-        written = self._write(df, path)
         earlier: list[str] = list(keep or [])
         if append and head is not None:
             earlier = head["parts"] if head["parts"] is not None else [head["path"]]
+            sizes = Counter(map(_bucket_of, earlier))
+            crowded = [p for p in earlier if sizes[_bucket_of(p)] >= MAX_RANGE_PARTS]
+            if crowded:
+                df = self.merge(df.unionByName(self._read_parts(crowded, head["schema"])))
+                earlier = [p for p in earlier if p not in crowded]
+        written = self._write(df, path)
         names = ",".join(sorted(extra or {}))
         record = self.spark.createDataFrame(
             [(version, path, last_batch, note, names, earlier + written, df.schema.json(), next_id,
               dt.datetime.now(dt.timezone.utc), last_entry)],
             COMMIT_SCHEMA,
         )
-        record.coalesce(1).write.mode("append").parquet(self.commit_path)
+        record.coalesce(1).write.mode("append").parquet(f"{self.commit_path}/{version}")
         return version
 
     def commit_update(
@@ -228,19 +265,15 @@ class SnapshotStore:
         In a bucketed store, ``buckets`` limits a keyed side table to those key
         ranges; both filters prune folders, so only the needed ones are read.
         """
-        rows = self.commits().select("path", "extras").collect()
-        tags = [
-            self._side_path(name, r["path"]).rsplit("=", 1)[1]
-            for r in rows
-            if name in (r["extras"] or "").split(",")
-        ]
-        if not tags:
-            return None
         try:
             out = self.spark.read.parquet(f"{self.root}/_side/{name}")
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
-        out = out.where(F.col(SIDE_COMMIT).isin(tags))
+        attempt = F.concat(F.lit("a"), F.regexp_extract("path", r"=([^=]*)$", 1))
+        committed = self.commits().where(F.array_contains(F.split("extras", ","), name))
+        out = out.join(committed.select(attempt.alias(SIDE_COMMIT)), SIDE_COMMIT, "left_semi")
         if BUCKET in out.columns:
             if buckets is not None:
                 out = out.where(F.col(BUCKET).isin(sorted(buckets)))

@@ -1,0 +1,56 @@
+"""Versions, their commit records and the folders they are made of."""
+
+import pytest
+
+from cardledger.sources import snapshots
+from cardledger.sources.snapshots import SnapshotStore
+
+
+def test_part_lists_and_record_reads_stay_short(spark, run_dir, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_RANGE_PARTS", 4)
+    store = SnapshotStore(spark, run_dir, bucket_ids=10)
+    store.commit(spark.range(1, 10))
+    for i in range(10, 23):
+        store.commit(spark.range(i, i + 1), append=True, extra={"added": spark.range(i, i + 1)})
+        assert len(store.latest()["parts"]) <= 3 * 4 + 1
+    opened = SnapshotStore(spark, run_dir, bucket_ids=10)
+    read, record = [], opened._record
+    monkeypatch.setattr(opened, "_record", lambda version: read.append(version) or record(version))
+    assert opened.latest()["version"] == 13 and len(read) <= 8
+    assert sorted(r["id"] for r in opened.read().collect()) == list(range(1, 23))
+    assert opened.read(3).count() == 12
+    assert sorted(r["id"] for r in opened.read_extra("added").collect()) == list(range(10, 23))
+    assert opened.read_extra("other") is None
+
+
+def test_a_version_without_its_record_does_not_count(spark, run_dir, monkeypatch):
+    store = SnapshotStore(spark, run_dir)
+    store.commit(spark.range(3), extra={"side": spark.range(1)})
+
+    write = store._write
+
+    def write_and_stop(df, path):
+        write(df, path)
+        raise KeyboardInterrupt
+
+    # The job stops after its rows are written and before they are recorded.
+    monkeypatch.setattr(store, "_write", write_and_stop)
+    with pytest.raises(KeyboardInterrupt):
+        store.commit(spark.range(5), append=True, extra={"side": spark.range(1)})
+    again = SnapshotStore(spark, run_dir)
+    assert (again.latest()["version"], again.read().count(), again.read_extra("side").count()) == (0, 3, 1)
+    again.commit(spark.range(5), append=True, extra={"side": spark.range(1)})
+    assert (again.latest()["version"], again.read().count(), again.read_extra("side").count()) == (1, 8, 2)
+
+
+def test_published_statistics_stay_the_newest(spark, run_dir, monkeypatch):
+    from cardledger.streaming.jobs import newest_statistics
+
+    monkeypatch.setattr(snapshots, "MAX_RANGE_PARTS", 3)
+    store = SnapshotStore(spark, run_dir, merge=newest_statistics)
+    for epoch in range(8):
+        rows = [("same", epoch, epoch), (f"only {epoch}", epoch, epoch)]
+        store.commit(spark.createDataFrame(rows, "unique_label string, n long, published long"), append=True)
+        assert len(store.latest()["parts"]) <= 3
+    found = {r["unique_label"]: r["n"] for r in newest_statistics(store.read()).collect()}
+    assert found == {"same": 7, **{f"only {k}": k for k in range(8)}}
