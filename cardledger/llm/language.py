@@ -192,6 +192,11 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose text has no language: null, or without a letter."""
+    """``docs`` without those whose text has no language: null, or without a letter.
+
+    Without labelled text no language has a name, but every text with a letter still has one.
+    """
     model = train(docs.where(~held_out(docs["doc_id"])))
+    if model is None:
+        return docs.where(_has_letter(docs["text"]))
     return docs.where(predict(docs["text"], model)["lang"] != UNDETERMINED)
