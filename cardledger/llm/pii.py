@@ -28,7 +28,13 @@ PATTERNS = {
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])",
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
 }
-DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "dd.MM.yyyy")
+# A row of numbers long enough for a card number; its last digits belong to no word, fraction or e-mail address.
+_NUMBER = r"[0-9]++(?![A-Za-z]|/[0-9]|[A-Za-z0-9._%+-]{0,64}@)"
+NUMBER_ROW = rf"(?<![0-9A-Za-z])(?=[0-9](?:[ -]?[0-9]){{12}}){_NUMBER}(?:[ -]{_NUMBER})*+"
+# Noncharacters that enclose a card number found in such a row.
+OPEN, CLOSE = "\ufdd0", "\ufdd1"
+# The first format that a date fits is its own.
+DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "dd.MM.yyyy", "MM/dd/yyyy")
 DIGITS = "0123456789"
 HEX = "0123456789abcdef"
 ALPHANUMERIC = "0123456789abcdefghijklmnopqrstuvwxyz"
@@ -102,6 +108,31 @@ def _card(value: Column, key: Column) -> Column:
     return F.when(luhn_sum(digits) % 10 == 0, _bound(renewed, lambda new: _refill(value, "0-9", new))).otherwise(value)
 
 
+def _enclose_cards(row: Column) -> Column:
+    """A row of numbers with ``OPEN`` and ``CLOSE`` around each valid card number in it.
+
+    A card number is one number, or several of three digits or more with one kind of separator.
+    Longer ones come first, and those that no hyphen ties to the number before.
+    """
+    forms = [r"(?<![0-9])([0-9]{13,19})(?![0-9])"]
+    for before in ("[0-9-]", "[0-9]"):
+        for more in (4, 3, 2, 1, 0):
+            forms.append(rf"(?<!{before})(?=([0-9]{{3,12}}([ -])[0-9]{{3,12}}(?:\2[0-9]{{3,12}}){{{more}}})(?![0-9]))")
+    written = F.concat(*(F.regexp_extract_all(row, F.lit(form), F.lit(1)) for form in forms))
+    valid = F.filter(
+        written,
+        lambda c: _bound(
+            F.regexp_replace(c, "[^0-9]", ""), lambda d: F.length(d).between(13, 19) & (luhn_sum(d) % 10 == 0)
+        ),
+    )
+    free = f"(?![0-9]|[0-9 -]*{CLOSE})"
+    return F.aggregate(
+        valid,
+        row,
+        lambda text, c: F.regexp_replace(text, F.concat(F.lit("(?<![0-9])"), c, F.lit(free)), F.lit(f"{OPEN}$0{CLOSE}")),
+    )
+
+
 def _bound(column: Column, use: Callable[[Column], Column]) -> Column:
     """``use(column)`` with ``column`` computed once."""
     return F.transform(F.array(column), use)[0]
@@ -128,11 +159,9 @@ def _address(value: Column, key: Column) -> Column:
 def _date(value: Column, key: Column) -> Column:
     """Another day of the 400-year calendar cycle 1800-2199, whose 146,097 days are 189 x 773."""
     first = F.lit("1800-01-01").cast("date")
-    out = value
-    for form in reversed(DATE_FORMATS):
-        day = F.try_to_timestamp(value, F.lit(form)).cast("date")
-        number = F.datediff(day, first)
-        mixed = F.aggregate(
+
+    def mix(number: Column) -> Column:
+        return F.aggregate(
             F.sequence(F.lit(1), F.lit(ROUNDS)),
             F.struct((number % 189).cast("int").alias("a"), F.floor(number / 189).cast("int").alias("b")),
             lambda s, r: F.when(
@@ -140,6 +169,17 @@ def _date(value: Column, key: Column) -> Column:
             ).otherwise(F.struct(s["a"].alias("a"), _shift(s["b"], 773, key, r, s["a"]).alias("b"))),
             lambda s: s["a"] + 189 * s["b"],
         )
+
+    def mix_late(number: Column) -> Column:
+        """Mixes until the day is after the 12th, so that the result cannot be read day first either."""
+        late = lambda n: F.dayofmonth(F.date_add(first, n)) > 12
+        return F.aggregate(F.sequence(F.lit(1), F.lit(64)), number, lambda n, i: F.when((i > 1) & late(n), n).otherwise(mix(n)))
+
+    out = value
+    for form in reversed(DATE_FORMATS):
+        day = F.try_to_timestamp(value, F.lit(form)).cast("date")
+        number = F.datediff(day, first)
+        mixed = mix_late(number) if form == "MM/dd/yyyy" else mix(number)
         shape = form.replace("yyyy", "[0-9]{4}").replace("MM", "[0-9]{2}").replace("dd", "[0-9]{2}").replace(".", r"\.")
         valid = value.rlike(f"^{shape}$") & number.between(0, 146_096)
         out = F.when(valid, F.date_format(F.date_add(first, mixed), form)).otherwise(out)
@@ -183,26 +223,33 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal values in ``text`` replaced by their pseudonyms.
 
-    Replaced are card numbers that pass the check-digit rule, telephone and social
+    Replaced are card numbers that pass the check-digit rule, also between other numbers, telephone and social
     security numbers, dates that exist, internet addresses, the local part of e-mail
     addresses (read in lower case) and hexadecimal secrets of 32 digits or more.
     The rest of the text stays as it is, and so do all other columns and rows. Null
     texts stay null. ``key`` selects the permutation; keep it secret and reuse it to keep values linked.
     """
-    text = docs["text"]
-    anything = "|".join(f"(?:{p})" for p in PATTERNS.values())
-    found = F.regexp_extract_all(text, F.lit(anything), F.lit(0))
-    between = F.split(text, anything, -1)
+    anything = "|".join(f"(?:{p})" for p in (f"{OPEN}[0-9 -]+{CLOSE}", *PATTERNS.values()))
+    text = _bound(
+        _replace(docs["text"], NUMBER_ROW, _enclose_cards),
+        lambda t: _replace(t, anything, lambda v: pseudonym(F.translate(v, OPEN + CLOSE, ""), key)),
+    )
+    return docs.select(*(docs[name] if name != "text" else text.alias("text") for name in docs.columns))
+
+
+def _replace(text: Column, pattern: str, use: Callable[[Column], Column]) -> Column:
+    """``text`` with ``use`` applied to everything that matches ``pattern``."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    between = F.split(text, pattern, -1)
     renewed = _bound(
         F.struct(found.alias("found"), between.alias("between")),
         lambda s: F.array_join(
             F.zip_with(
                 s["between"],
-                F.transform(s["found"], lambda v: pseudonym(v, key)),
+                F.transform(s["found"], use),
                 lambda plain, new: F.concat(plain, F.coalesce(new, F.lit(""))),
             ),
             "",
         ),
     )
-    columns = [docs[name] if name != "text" else F.when(text.rlike(anything), renewed).otherwise(text).alias("text") for name in docs.columns]
-    return docs.select(*columns)
+    return F.when(text.rlike(pattern), renewed).otherwise(text)

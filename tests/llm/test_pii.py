@@ -41,6 +41,25 @@ def test_formats(spark):
     assert replaced(spark, ["+1 (017) 555-7713"], "other key") != replaced(spark, ["+1 (017) 555-7713"])
 
 
+def test_card_numbers_between_other_numbers(spark):
+    # The card number is the made-up one from above.
+    card, plain = "4539 1488 0343 6467", "4539148803436467"
+    new, new_plain = replaced(spark, [card, plain])
+    around = ["{} 12/25", "{} 124", "7 {}", "12 34 {} 5", "{} 1234 5678", "{0} {0}", "{} 2.5", "id 123-{}"]
+    texts = [form.format(number) for number in (card, plain) for form in around]
+    wanted = [form.format(number) for number in (new, new_plain) for form in around]
+    assert replaced(spark, texts) == wanted
+    phone, day = replaced(spark, ["555-010-9999", "1987-02-28"])
+    assert replaced(spark, [f"555-010-9999 {card} 1987-02-28"]) == [f"{phone} {new} {day}"]
+
+
+def test_month_first_dates(spark):
+    days = spark.sql("SELECT explode(sequence(date'1979-01-01', date'1982-12-31')) AS day").where("day(day) > 12")
+    found = days.select(F.date_format("day", "MM/dd/yyyy").alias("v")).select("v", pii.pseudonym(F.col("v"), "k").alias("n")).collect()
+    assert len({r.n for r in found}) == len(found) and sum(r.n == r.v for r in found) < 3
+    assert all(int(r.n[:2]) <= 12 < int(r.n[3:5]) for r in found)
+
+
 def test_other_text_stays(spark):
     texts = [None, "", "Version 2.0. Ist 3.", "4539148803436468", "999.1.1.1", "2023-02-30", "12345678901", "a@b", "99 items, 1,200 yen"]
     assert replaced(spark, texts) == texts
