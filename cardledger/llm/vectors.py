@@ -21,9 +21,6 @@ SAMPLE = 20_000
 CELL_SIZE = 2_000
 MAX_CELLS = 4_096
 BLOCK_SIZE = 4_000
-# How far, in standard deviations, a linked vector may lie beyond a border. Its offset
-# is spread over all dimensions, so 4 misses about one border link in 30,000.
-BORDER_DEVIATIONS = 4.0
 
 
 def fit_cells(sample: np.ndarray, cells: int, passes: int = 10) -> np.ndarray:
@@ -48,7 +45,8 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
 def _visit_cells(classes: DataFrame, centroids: np.ndarray, threshold: float) -> DataFrame:
     """One row for every cell a vector belongs to or visits."""
     apart = np.linalg.norm(centroids[:, None] - centroids[None], axis=2) if len(centroids) <= 512 else None
-    reach = np.sqrt(1 - threshold**2) * min(1.0, BORDER_DEVIATIONS / np.sqrt(centroids.shape[1]))
+    # The sine of the widest angle between linked vectors: none farther from a border has a link across it.
+    reach = np.sqrt(1 - threshold**2)
 
     def visit(batches):
         for batch in batches:

@@ -35,6 +35,17 @@ def test_all_links_are_found(spark, monkeypatch, cell_size, block_size):
     assert found == all_pairs(ids, exact / np.linalg.norm(exact, axis=1, keepdims=True))
 
 
+def test_links_across_borders_in_few_dimensions(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_SIZE", 60)
+    angles = np.random.default_rng(5).uniform(0, 2 * np.pi, 300)
+    values = np.zeros((300, 64), dtype=np.float32)
+    values[:, 0], values[:, 1] = np.cos(angles), np.sin(angles)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.link_vectors(frame).collect()}
+    exact = values.astype(np.float64)
+    assert found == all_pairs(list(range(300)), exact / np.linalg.norm(exact, axis=1, keepdims=True))
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None), (2, []), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [float("nan"), 1.0]), (6, [float("inf"), 1.0]),
