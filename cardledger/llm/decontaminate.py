@@ -45,9 +45,9 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 class ItemIndex:
-    """Sketches and exact shingles of one block of items, by shingle length."""
+    """Sketches and exact shingles of one block of items of ``min_words`` or more, by shingle length."""
 
-    def __init__(self, items: list[tuple[int, str]], shingle_words: int, threshold: float):
+    def __init__(self, items: list[tuple[int, str]], shingle_words: int, threshold: float, min_words: int = 1):
         self.threshold = threshold
         self.shingles: dict[int, set[tuple[str, ...]]] = {}
         self.probes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -55,7 +55,7 @@ class ItemIndex:
         for item_id, text in items:
             words = text_words(text)
             size = min(shingle_words, len(words))
-            if not size:
+            if not size or len(words) < min_words:
                 continue
             shingles = {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
             self.shingles[item_id] = shingles
@@ -111,7 +111,7 @@ def find_benchmark_leaks(
     return found
 
 
-def _item_indexes(benchmark: DataFrame, shingle_words: int, threshold: float) -> Iterator[ItemIndex]:
+def _item_indexes(benchmark: DataFrame, shingle_words: int, threshold: float, min_words: int = 1) -> Iterator[ItemIndex]:
     """The distinct items in blocks of bounded size; one empty block when there are none."""
     texts = (
         benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
@@ -122,7 +122,7 @@ def _item_indexes(benchmark: DataFrame, shingle_words: int, threshold: float) ->
     )
     for block in [row["block"] for row in texts.select("block").distinct().collect()] or [0]:
         items = [(row["item_id"], row["text"]) for row in texts.where(F.col("block") == block).collect()]
-        yield ItemIndex(items, shingle_words, threshold)
+        yield ItemIndex(items, shingle_words, threshold, min_words)
 
 
 def _block_number(benchmark: DataFrame):
@@ -158,10 +158,11 @@ def drop_leaked_documents(
 ) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item; all columns are kept.
 
+    Items shorter than a shingle drop nothing: a few common words are no sign of a leak.
     Each row is judged by its own text, so rows that repeat an id, or have none, are judged alike.
     Nothing is shuffled.
     """
-    for index in _item_indexes(benchmark, shingle_words, threshold):
+    for index in _item_indexes(benchmark, shingle_words, threshold, min_words=shingle_words):
         docs = docs.where(~_contains_item(docs["text"], index))
     return docs
 

@@ -34,10 +34,18 @@ def test_same_as_comparing_every_pair(spark):
     found = [(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_leaks(frame, benchmark).collect()]
     assert sorted(found) == sorted(wanted)
     kept = decontaminate.drop_leaked_documents(frame, benchmark)
-    assert {r.doc_id for r in kept.collect()} == {d for d, _ in docs} - {d for d, _ in wanted}
+    assert {r.doc_id for r in kept.collect()} == {d for d, _ in docs} - {d for d, item in wanted if item != 97}
     assert kept.columns == frame.columns
 
 
+def test_short_items_drop_no_documents(spark):
+    docs = spark.createDataFrame([(1, "Yes, it is"), (2, "one two three four five six"), (3, "Here is the answer")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "yes"), (2, "the answer"), (3, "two three four five six")], "item_id long, text string")
+    assert [r.doc_id for r in decontaminate.drop_leaked_documents(docs, benchmark).orderBy("doc_id").collect()] == [1, 3]
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(1, 1), (3, 2), (2, 3)}
+
+
 def test_many_blocks_and_empty_tables(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "one two three four five six"), (1, "one two three four five six")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(i, f"{w} two three four five") for i, w in enumerate("zero one".split())], "item_id long, text string")
