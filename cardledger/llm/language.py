@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 # The classifier learns from about this many documents of each language, chosen by a hash of their ids.
 SAMPLE_PER_LANGUAGE = 400
-# ... and knows at most this many languages, the most frequent ones.
-MAX_LANGUAGES = 100
 FEATURES = 4096
 _BLOCK = 1 << 20
 
@@ -110,20 +108,24 @@ class LanguageModel:
         return best, float(min(chance[best], default=1.0))
 
 
-def train(
-    labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES
-) -> LanguageModel | None:
-    """Fits the machines on a bounded sample of ``doc_id, text, lang``; None without labelled text.
+def _label_counts(usable: DataFrame) -> dict[str, int]:
+    """How many documents each language has; every one of them is learned."""
+    return {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
 
-    Rows with a null in any of the three columns, or without a letter, are not learned from.
+
+def train(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
+    """Fits the machines on ``doc_id, text, lang``; None without labelled text.
+
+    Every language is learned, from a bounded sample of its documents. The number of machines
+    grows with the square of the number of families. Rows with a null in any of the three columns, or without a letter, are not learned from.
     """
     usable = labelled.select("doc_id", "text", "lang").where(
         F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & _has_letter(F.col("text"))
     )
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    counts = _label_counts(usable)
     if not counts:
         return None
-    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, sample_per_language / r["count"]))))
+    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_per_language / n))))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
     sample = (
         usable.where(chosen)
@@ -132,7 +134,7 @@ def train(
         .checkpoint()
     )
     families = defaultdict(list)
-    for lang in sorted(row["lang"] for row in counts):
+    for lang in sorted(counts):
         families[family_of(lang)].append(lang)
     duels, columns, bias = {}, [], []
     contests = [(a, b, families[a], families[b]) for a, b in combinations(sorted(families), 2)]

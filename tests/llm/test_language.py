@@ -1,5 +1,8 @@
 """Accuracy on documents the classifier has not seen, and odd rows."""
 
+from pyspark.ml.linalg import DenseVector
+from pyspark.sql import functions as F
+
 from cardledger.llm import language
 from cardledger.llm.queries import table
 
@@ -27,3 +30,25 @@ def test_odd_rows(spark):
     kept = language.keep_identified(docs)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 3
     assert language.identify_languages(docs.limit(0)).count() == 0
+
+
+def test_every_labelled_language_is_learned(spark, monkeypatch):
+    class Machine:
+        """Stands in for a fitted machine, since fitting one for each pair takes long."""
+
+        intercept = 0.0
+        coefficients = DenseVector([0.0])
+
+        def __init__(self, **settings):
+            pass
+
+        def fit(self, rows):
+            return self
+
+    monkeypatch.setattr(language, "LinearSVC", Machine)
+    monkeypatch.setattr(language, "FEATURES", 1)
+    monkeypatch.setattr(language, "_frequencies", lambda text: F.array(F.lit(0.0)))
+    monkeypatch.setattr(language, "family_of", lambda lang: lang[:2])
+    langs = [f"{i:03}" for i in range(120)]
+    docs = spark.createDataFrame([(i, "text", lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string")
+    assert sorted(lang for family in language.train(docs).families.values() for lang in family) == langs
