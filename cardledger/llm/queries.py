@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import article, decontaminate, language, packing, passages, pii, simhash, vectors
+from cardledger.llm import article, decontaminate, language, mixing, packing, passages, pii, simhash, vectors
+from cardledger.operators.ranking import number_rows
 
 # Selects the permutation of the pseudonyms; a production run sets its own, secret one.
 DEFAULT_KEY = "cardledger"
@@ -64,3 +65,17 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document repeat an earlier passage, and a digest of the rest."""
     kept = passages.remove_repeated_passages(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 1, 2, 3, 1, 2, 3 and so on in order of name.
+
+    Documents judged good are twice as likely to be drawn as those not judged, and bad ones half as likely.
+    """
+    labels = table(spark, folder, "labels").groupBy(F.col("doc_id").alias("judged_id")).agg(F.max("quality").alias("good"))
+    docs = table(spark, folder, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
+    quality = F.when(F.col("good") == 1, 2.0).when(F.col("good") == 0, 0.5)
+    rated = docs.join(labels, F.col("doc_id") == F.col("judged_id"), "left").withColumn("quality", quality)
+    named = number_rows(docs.select("source").distinct(), [F.col("source").asc_nulls_last()], name="position")
+    weights = named.select("source", ((F.col("position") - 1) % 3 + 1).alias("weight"))
+    return mixing.mix_sources(rated, weights).select("doc_id", "size", "source_size", "target", "taken", "source")
