@@ -8,6 +8,7 @@ thus get their own boundary, which looks only at what separates them.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -130,7 +131,7 @@ def train(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -
     sample = (
         usable.where(chosen)
         .select("lang", array_to_vector(_frequencies(F.col("text"))).alias("features"))
-        .coalesce(4)
+        .repartition(4)
         .checkpoint()
     )
     families = defaultdict(list)
@@ -170,7 +171,8 @@ def predict(text: Column, model: LanguageModel | None) -> Column:
         langs, scores = zip(*found) if found else ((), ())
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return run(text)
+    # Otherwise the optimizer would predict twice where a filter and a column both use the result.
+    return run.asNondeterministic()(text)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -193,12 +195,17 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose text has no language: null, or without a letter.
+def keep_identified(docs: DataFrame, excluded: Collection[str] = ()) -> DataFrame:
+    """``docs`` whose text has a language that is not ``excluded``; documents without a label get the predicted one in ``lang``.
 
-    Without labelled text no language has a name, but every text with a letter still has one.
+    Null texts and those without a letter have no language. Without labelled text no language has a name,
+    but every text with a letter still has one.
     """
     model = train(docs.where(~held_out(docs["doc_id"])))
     if model is None:
         return docs.where(_has_letter(docs["text"]))
-    return docs.where(predict(docs["text"], model)["lang"] != UNDETERMINED)
+    judged = docs.select(F.struct(*(docs[name] for name in docs.columns)).alias("row"), predict(docs["text"], model)["lang"].alias("found"))
+    kept = judged.where(~F.col("found").isin(UNDETERMINED, *excluded))
+    return kept.select(
+        *(F.coalesce("row.lang", "found").alias("lang") if name == "lang" else F.col("row")[name].alias(name) for name in docs.columns)
+    )

@@ -31,6 +31,8 @@ PATTERNS = {
 # A row of numbers long enough for a card number; its last digits belong to no word, fraction or e-mail address.
 _NUMBER = r"[0-9]++(?![A-Za-z]|/[0-9]|[A-Za-z0-9._%+-]{0,64}@)"
 NUMBER_ROW = rf"(?<![0-9A-Za-z])(?=[0-9](?:[ -]?[0-9]){{12}}){_NUMBER}(?:[ -]{_NUMBER})*+"
+# A card number is written in so many numbers at most: 13 to 19 digits in groups of three or more.
+MOST_NUMBERS = 6
 # Noncharacters that enclose a card number found in such a row.
 OPEN, CLOSE = "\ufdd0", "\ufdd1"
 # The first format that a date fits is its own.
@@ -108,23 +110,51 @@ def _card(value: Column, key: Column) -> Column:
     return F.when(luhn_sum(digits) % 10 == 0, _bound(renewed, lambda new: _refill(value, "0-9", new))).otherwise(value)
 
 
+def _stretches(row: Column) -> Column:
+    """A row of numbers cut wherever no valid card number goes on, so that long rows cost no more than short ones.
+
+    Every number is looked at once, with the few after it that a card number could have. Separators stay with the number behind them.
+    """
+
+    def last_number(numbers: Column, i: Column) -> Column:
+        """The last number of the longest card number that begins with number ``i``, or ``i``."""
+        digits = lambda n: F.regexp_replace(F.array_join(F.slice(numbers, i + 1, n + 1), ""), "[^0-9]", "")
+        counts = F.sequence(F.lit(0), F.lit(MOST_NUMBERS - 1))
+        return F.array_max(F.transform(counts, lambda n: _bound(digits(n), lambda d: F.when(_is_card(d), i + n).otherwise(i))))
+
+    def cut(both: Column) -> Column:
+        def ended(part: Column, i: Column) -> Column:
+            first = F.greatest(i - MOST_NUMBERS + 2, F.lit(0))
+            over = F.array_max(F.slice(both["last"], first + 1, i - first + 1)) <= i
+            return F.when(over, F.concat(part, F.lit(OPEN))).otherwise(part)
+
+        return F.split(F.array_join(F.transform(both["numbers"], ended), ""), OPEN)
+
+    numbers = F.regexp_extract_all(row, F.lit("[ -]?[0-9]++"), F.lit(0))
+    known = _bound(numbers, lambda ns: F.struct(ns.alias("numbers"), F.transform(ns, lambda _, i: last_number(ns, i)).alias("last")))
+    return _bound(known, cut)
+
+
+def _is_card(digits: Column) -> Column:
+    return F.length(digits).between(13, 19) & (luhn_sum(digits) % 10 == 0)
+
+
 def _enclose_cards(row: Column) -> Column:
     """A row of numbers with ``OPEN`` and ``CLOSE`` around each valid card number in it.
 
     A card number is one number, or several of three digits or more with one kind of separator.
     Longer ones come first, and those that no hyphen ties to the number before.
     """
+    return F.array_join(F.transform(_stretches(row), _enclose_in_stretch), "")
+
+
+def _enclose_in_stretch(row: Column) -> Column:
     forms = [r"(?<![0-9])([0-9]{13,19})(?![0-9])"]
     for before in ("[0-9-]", "[0-9]"):
         for more in (4, 3, 2, 1, 0):
             forms.append(rf"(?<!{before})(?=([0-9]{{3,12}}([ -])[0-9]{{3,12}}(?:\2[0-9]{{3,12}}){{{more}}})(?![0-9]))")
     written = F.concat(*(F.regexp_extract_all(row, F.lit(form), F.lit(1)) for form in forms))
-    valid = F.filter(
-        written,
-        lambda c: _bound(
-            F.regexp_replace(c, "[^0-9]", ""), lambda d: F.length(d).between(13, 19) & (luhn_sum(d) % 10 == 0)
-        ),
-    )
+    valid = F.filter(F.array_distinct(written), lambda c: _bound(F.regexp_replace(c, "[^0-9]", ""), _is_card))
     free = f"(?![0-9]|[0-9 -]*{CLOSE})"
     return F.aggregate(
         valid,
@@ -223,12 +253,14 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal values in ``text`` replaced by their pseudonyms.
 
-    Replaced are card numbers that pass the check-digit rule, also between other numbers, telephone and social
-    security numbers, dates that exist, internet addresses, the local part of e-mail
+    Replaced are card numbers that pass the check-digit rule, also between other numbers, telephone numbers written as
+    groups of 3, 3 and 4 digits with or without a country code (other forms stay), social security numbers, dates that exist, internet addresses, the local part of e-mail
     addresses (read in lower case) and hexadecimal secrets of 32 digits or more.
     The rest of the text stays as it is, and so do all other columns and rows. Null
-    texts stay null. ``key`` selects the permutation; keep it secret and reuse it to keep values linked.
+    texts stay null. ``key`` selects the permutation; keep it secret and reuse it to keep values linked. An empty key is an error.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     anything = "|".join(f"(?:{p})" for p in (f"{OPEN}[0-9 -]+{CLOSE}", *PATTERNS.values()))
     text = _bound(
         _replace(docs["text"], NUMBER_ROW, _enclose_cards),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,14 @@ from pyspark.sql import functions as F
 from cardledger.llm import article, decontaminate, language, mixing, packing, passages, pii, simhash, vectors
 from cardledger.operators.ranking import number_rows
 
-# Selects the permutation of the pseudonyms; a production run sets its own, secret one.
-DEFAULT_KEY = "cardledger"
-
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def pseudonym_key() -> str:
-    return os.environ.get("PSEUDONYM_KEY", DEFAULT_KEY)
+    """The secret in ``PSEUDONYM_KEY``; without one, a new secret that links values within this run only."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def tokenizer_path() -> str:

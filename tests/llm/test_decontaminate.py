@@ -23,7 +23,7 @@ def test_same_as_comparing_every_pair(spark):
 
     wanted = set()
     for doc_id, doc in docs:
-        for item_id, item in items[:30] + [(97, "tiny item")]:
+        for item_id, item in items[:30] + [(97, "tiny item"), items[-1]]:
             n = min(5, len(text_words(item)))
             own = shingles(text_words(item), n)
             if len(own & shingles(text_words(doc), n)) >= 0.8 * len(own):
@@ -55,6 +55,29 @@ def test_many_blocks_and_empty_tables(spark, monkeypatch):
     assert decontaminate.find_benchmark_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_several_items_in_a_document_and_texts_under_one_id(spark, monkeypatch):
+    first, second, third = "one two three four five six", "red green blue black white grey", "north east south west up down"
+    docs = [(1, f"{first} and {second}"), (2, f"x {third} y"), (3, "one two three"), (4, second)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    # Item 7 has two texts, and items 8 and 9 have the same one.
+    benchmark = spark.createDataFrame([(7, first), (7, second), (8, third), (9, third)], "item_id long, text string")
+    wanted = [(1, 7), (1, 7), (2, 8), (2, 9), (4, 7)]
+    for size in (decontaminate.BLOCK_BYTES, 40):
+        monkeypatch.setattr(decontaminate, "BLOCK_BYTES", size)
+        found = decontaminate.find_benchmark_leaks(docs, benchmark).collect()
+        assert sorted((r.doc_id, r.item_id) for r in found) == wanted
+        assert [r.doc_id for r in decontaminate.drop_leaked_documents(docs, benchmark).collect()] == [3]
+
+
+def test_index_is_little_larger_than_its_texts():
+    rng = random.Random(1)
+    texts = [" ".join(f"w{rng.randrange(9999)}" for _ in range(200)) for _ in range(500)]
+    index = decontaminate.ItemIndex(texts, 5, 0.8)
+    sketches = sum(hashes.nbytes + owners.nbytes for _, _, hashes, owners in index.partitions)
+    assert sketches < sum(map(len, texts))
+    assert [n for n, *_ in index.contained("start " + texts[7] + " end")] == [7]
+
+
 def test_rows_with_one_id_are_judged_by_their_own_text(spark):
     item = "one two three four five six"
     docs = spark.createDataFrame([(1, item), (1, "clean"), (None, item), (None, "clean"), (2, None)], "doc_id long, text string")

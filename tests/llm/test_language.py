@@ -29,6 +29,9 @@ def test_odd_rows(spark):
     assert sum(found[i].lang_pred == lang for i, _, lang in rows[:60]) == 60
     kept = language.keep_identified(docs)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 3
+    assert {r.lang for r in kept.where("doc_id = 103").collect()} == {"fr"}
+    without = language.keep_identified(docs, excluded=["fr"])
+    assert {r.lang for r in without.collect()} == {"en", "de"} and without.count() == kept.where("lang <> 'fr'").count()
     assert language.identify_languages(docs.limit(0)).count() == 0
 
 

@@ -1,8 +1,11 @@
 """Pseudonyms keep their format, are valid, and are one-to-one."""
 
+import random
 import re
+import time
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardledger.llm import pii
@@ -53,6 +56,29 @@ def test_card_numbers_between_other_numbers(spark):
     assert replaced(spark, [f"555-010-9999 {card} 1987-02-28"]) == [f"{phone} {new} {day}"]
 
 
+def test_long_rows_of_numbers(spark):
+    """Made-up numbers with card numbers among them; time grows with their count."""
+    rng = random.Random(8)
+    card = "4539 1488 0343 6467"
+    new = replaced(spark, [card])[0]
+    numbers = lambda n: " ".join(f"{rng.randrange(100):02}" for _ in range(n))
+    assert replaced(spark, [f"{numbers(999)} {card} {numbers(999)}"])[0].split()[999:1003] == new.split()
+    seconds = []
+    for count in (500, 16_000, 32_000):
+        text = " ".join(f"{rng.randrange(10_000):04}" for _ in range(count))
+        start = time.monotonic()
+        found = replaced(spark, [text])[0]
+        seconds.append(time.monotonic() - start)
+        assert len(found) == len(text) and found != text
+    assert seconds[2] < 3 * seconds[1] + 2
+
+
+def test_a_key_is_needed(spark):
+    with pytest.raises(ValueError):
+        pii.pseudonymise(spark.createDataFrame([("x",)], "text string"), "")
+    assert pii.pseudonymise(spark.createDataFrame([], "text string"), "k").count() == 0
+
+
 def test_month_first_dates(spark):
     days = spark.sql("SELECT explode(sequence(date'1979-01-01', date'1982-12-31')) AS day").where("day(day) > 12")
     found = days.select(F.date_format("day", "MM/dd/yyyy").alias("v")).select("v", pii.pseudonym(F.col("v"), "k").alias("n")).collect()
