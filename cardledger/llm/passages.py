@@ -8,6 +8,10 @@ minimiser's bucket, and sorting a bucket brings equal windows together.
 Before anything is sent, each task removes the later copies among its own
 documents. A passage in a third of all documents thus sends one copy per task block,
 and a bucket is worked off in blocks that each keep only the first copy of a window.
+
+Runs of words that are very frequent would draw windows from everywhere into their bucket. They are
+estimated from a small sample and become minimisers only of windows that hold nothing else. Any such list
+gives the same result; it only spreads the work.
 """
 
 from __future__ import annotations
@@ -27,6 +31,11 @@ WINDOW = 20
 MER = 3
 # Bytes of text that a task holds as separate words at a time.
 BLOCK_BYTES = 8 << 20
+# A run that occurs more often than this is no minimiser if another one can be.
+FREQUENT = BLOCK_BYTES // 64
+# How often such a run is expected in the sample, and how many of them a task is told of: 8 MB.
+SEEN = 32
+MOST_FREQUENT = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,7 +58,7 @@ class Block:
         total = max(0, len(self.words) - window + 1)
         self.valid = self.stretch[:total] == self.stretch[window - 1 :][:total]
 
-    def _rolled(self, size: int) -> np.ndarray:
+    def rolled(self, size: int) -> np.ndarray:
         """A hash of every run of ``size`` words."""
         total = max(0, len(self.words) - size + 1)
         mixed = np.zeros(total, dtype=np.uint64)
@@ -66,7 +75,7 @@ class Block:
         at = np.nonzero(self.valid)[0]
         if not len(at):
             return
-        keys = self._rolled(self.window)[at]
+        keys = self.rolled(self.window)[at]
         order = np.argsort(keys, kind="stable")
         keys, at = keys[order], at[order]
         opens = np.concatenate(([True], keys[1:] != keys[:-1]))
@@ -112,9 +121,12 @@ class Block:
         stretch = self.stretch[first]
         return int(self.doc[stretch]), int(first + self.shift[stretch]), self.words[first : last + self.window]
 
-    def minimisers(self, mer: int) -> np.ndarray:
-        """The smallest hash among the ``mer``-word runs of every window."""
-        smallest, span, reach = self._rolled(mer), 1, self.window - mer + 1
+    def minimisers(self, mer: int, frequent: np.ndarray) -> np.ndarray:
+        """The smallest hash among the ``mer``-word runs of every window, the sorted ``frequent`` ones coming last."""
+        smallest, span, reach = self.rolled(mer), 1, self.window - mer + 1
+        if len(frequent):
+            known = frequent[np.minimum(np.searchsorted(frequent, smallest), len(frequent) - 1)] == smallest
+            smallest = smallest >> np.uint64(1) | known.astype(np.uint64) << np.uint64(63)
         while span < reach:
             step = min(span, reach - span)
             smallest = np.minimum(smallest[: len(smallest) - step], smallest[step:])
@@ -135,18 +147,49 @@ def _unsqueeze(packed: bytes) -> list[int]:
     return np.cumsum(np.frombuffer(zstandard.decompress(packed), np.int64)).tolist()
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Block]:
+    """A task's documents, ``doc_id`` and ``text``, a bounded number of bytes at a time."""
+    held, size = [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0), batch.column(1)):
+            text = text.cast(pa.binary()).as_py()
+            held.append((doc_id.as_py(), 0, text.split()))
+            size += len(text)
+            if size >= BLOCK_BYTES:
+                yield Block(held, window)
+                held, size = [], 0
+    if held:
+        yield Block(held, window)
+
+
+def frequent_runs(texts: DataFrame, window: int, mer: int) -> np.ndarray:
+    """Sorted hashes of the ``mer``-word runs that occur about ``FREQUENT`` times or more in all texts, the most frequent if there are many."""
+
+    def count(batches):
+        for block in _blocks(batches, window):
+            runs, n = np.unique(block.rolled(mer), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], ["run", "n"])
+
+    share = min(1.0, SEEN / FREQUENT)
+    sample = texts.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    counted = sample.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    found = counted.where(F.col("n") >= share * FREQUENT).orderBy(F.desc("n"), "run").limit(MOST_FREQUENT).toArrow()
+    return np.sort(found["run"].to_numpy().view(np.uint64))
+
+
 def _pack(texts: DataFrame, buckets: int, window: int, mer: int) -> DataFrame:
     """Super-k-mers by bucket, one packed row for each bucket and task block.
 
     Later copies found on the way travel along, in rows without words whose
     ``docs`` and ``starts`` hold ids, first positions and ends one after the other.
     """
+    frequent = texts.sparkSession.sparkContext.broadcast(frequent_runs(texts, window, mer))
 
     def send(block: Block) -> Iterator[pa.RecordBatch]:
         removed = list(block.drop_later_copies())
         if not removed and not block.valid.any():
             return
-        minimiser = block.minimisers(mer)
+        minimiser = block.minimisers(mer, frequent.value)
         firsts, lasts = block.runs(minimiser)
         bucket = minimiser[firsts] % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
@@ -168,17 +211,8 @@ def _pack(texts: DataFrame, buckets: int, window: int, mer: int) -> DataFrame:
         )
 
     def pack(batches):
-        held, size = [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                text = text.cast(pa.binary()).as_py()
-                held.append((doc_id.as_py(), 0, text.split()))
-                size += len(text)
-                if size >= BLOCK_BYTES:
-                    yield from send(Block(held, window))
-                    held, size = [], 0
-        if held:
-            yield from send(Block(held, window))
+        for block in _blocks(batches, window):
+            yield from send(block)
 
     return texts.mapInArrow(pack, "bucket long, docs binary, starts binary, words binary")
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.llm.components import connected_components
+from cardledger.session import shuffle_partitions
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -120,8 +121,10 @@ def _links(classes: DataFrame, max_bits: int) -> DataFrame:
     for number, kept in enumerate(combinations(range(8), 8 - min(max_bits, 7))):
         mask = int.from_bytes(bytes(255 if i in kept else 0 for i in range(8)), "little", signed=True)
         postings.append(F.struct(F.lit(number).alias("positions"), F.col("bits").bitwiseAND(mask).alias("shared")))
+    # Fingerprints are few bytes, but each becomes many postings, so they are spread out first.
     lists = (
-        classes.select("bits", "first_id", F.explode(F.array(*postings)).alias("posting"))
+        classes.repartition(shuffle_partitions(classes.sparkSession), "bits")
+        .select("bits", "first_id", F.explode(F.array(*postings)).alias("posting"))
         .groupBy("posting")
         .agg(F.collect_list("bits").alias("bits"), F.collect_list("first_id").alias("ids"))
         .where(F.size("bits") > 1)

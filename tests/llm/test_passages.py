@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from cardledger.llm import passages
@@ -53,3 +54,24 @@ def test_odd_rows(spark):
     found = sorted((r.doc_id or 0, r.n_removed) for r in passages.remove_repeated_passages(frame).collect())
     assert found == [(0, 0), (1, 0), (1, 0), (2, 25)]
     assert passages.remove_repeated_passages(frame.limit(0)).count() == 0
+
+
+def test_a_frequent_phrase_fills_no_bucket(spark, monkeypatch):
+    """Made-up words that occur once, and between them one phrase with a hash that would attract most windows."""
+    monkeypatch.setattr(passages, "FREQUENT", 40)
+    phrases = [[f"{a}{i}".encode() for a in "xyz"] for i in range(500)]
+    phrase = min(phrases, key=lambda p: passages.Block([(0, 0, p)], 3).rolled(3)[0])
+
+    def largest_share(count):
+        words = [[f"{d}-{i}".encode() for i in range(200)] for d in range(count)]
+        docs = [(d, b" ".join(b" ".join([*own[i : i + 8], *phrase]) for i in range(0, 200, 8)).decode()) for d, own in enumerate(words)]
+        frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+        frequent = passages.frequent_runs(frame, 20, 3)
+        assert len(frequent) == 1
+        block = passages.Block([(d, 0, text.encode().split()) for d, text in docs])
+        sizes = [np.unique(block.minimisers(3, runs), return_counts=True)[1].max() for runs in (frequent[:0], frequent)]
+        assert {r.n_removed for r in passages.remove_repeated_passages(frame).collect()} == {0}
+        return sizes
+
+    (before, after), (before_more, after_more) = largest_share(30), largest_share(150)
+    assert before_more > 4 * before > 100 * after and after_more < 2 * after
