@@ -19,7 +19,7 @@ from cardledger.operators.broadcast import broadcast_if_small
 MAX_EPOCHS = 3
 SEED = 42
 # Ranges that a source's sampling keys are split into.
-RANGES = 1 << 16
+RANGES = 1 << 12
 
 
 def count_words(text: Column) -> Column:

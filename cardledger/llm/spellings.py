@@ -28,10 +28,10 @@ MIN_COUNT = 3
 DOMINANCE = 2
 LETTERS = "A-Za-zÀ-ÿ"
 # Lists of more words are cut finer.
-LIST_WORDS = 5_000
+LIST_WORDS = 2_000
 # Rows that a task scans at a time, and different words that it counts at a time.
-BLOCK_ROWS = 20_000
-COUNTED_WORDS = 500_000
+BLOCK_ROWS = 5_000
+COUNTED_WORDS = 150_000
 _STRETCH = 1 << 20
 _RUN = re.compile(f"[{LETTERS}]+")
 _GAP = re.compile(f"[^{LETTERS}]")
