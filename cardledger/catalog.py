@@ -37,7 +37,7 @@ from cardledger.sources import read_table, stored_cards
 from cardledger.sources.cards import scan_cards as scan_source
 from cardledger.sources.csv_export import export_csv as write_csv
 from cardledger.sources.csv_export import export_order
-from cardledger.sources.snapshots import SnapshotStore
+from cardledger.sources.versions import VersionedTable
 
 # The two pattern searches need a pattern; this one shows how they work.
 _Q, _S = SAVED_SEARCH["q"], SAVED_SEARCH["s"]
@@ -309,11 +309,8 @@ def upsert_cards(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
 
 def apply_changes(spark: SparkSession, data_dir: str, day=None, out_dir: str | None = None) -> DataFrame:
     """Applies the change log as one change set and commits the result as a new snapshot."""
-    store = SnapshotStore(spark, out_dir or new_run_dir(spark, "apply_changes"))
-    version = store.commit(
-        M.apply_changes(stored_cards(spark, data_dir), _changes(spark, data_dir), day), note="changes"
-    )
-    return store.read(version)
+    table = VersionedTable(spark, out_dir or new_run_dir(spark, "apply_changes"))
+    return table.read(table.commit(M.apply_changes(stored_cards(spark, data_dir), _changes(spark, data_dir), day)))
 
 
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardledger.operators.mutate import (
     accepted_rows,
@@ -21,8 +22,8 @@ from cardledger.operators.mutate import (
     validate_entries,
 )
 from cardledger.operators.pages import extract_cards, prefill_entries
-from cardledger.plans.ledger import open_ledger
-from pyspark.sql import types as T
+from cardledger.schema import STORED_COLUMNS
+from cardledger.sources.versions import VersionedTable
 
 ACCEPTED_COLUMNS = [
     "id",
@@ -60,18 +61,27 @@ def add_entries_batch(
     ``<out_dir>/accepted``, and a new version of ``ledger``. Without one, a new
     ledger ``<out_dir>/stored`` starts from ``stored``.
     """
-    store = open_ledger(spark, ledger or f"{out_dir}/stored", stored)
-    stored = store.read()
+    store = VersionedTable(spark, ledger or f"{out_dir}/stored")
+    newest = store.read()
+    stored = stored if newest is None else newest
     validated = validate_entries(entries, as_of).persist()
     validated.where(~F.col("valid")).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     with_ids = assign_ids(stored, validated, start=next_card_id_value(stored))
     accepted_rows(with_ids).write.mode("errorifexists").parquet(f"{out_dir}/accepted")
     accepted = spark.read.parquet(f"{out_dir}/accepted")
-    store.commit(entries_as_stored(_as_with_ids(accepted)), append=True, note="entries")
+    _add_rows(store, newest, stored, entries_as_stored(_as_with_ids(accepted)))
     validated.unpersist()
     return accepted.select(*ACCEPTED_COLUMNS)
 
 
+def _add_rows(store: VersionedTable, newest: DataFrame | None, stored: DataFrame, rows: DataFrame) -> None:
+    """Adds ``rows`` to the ledger; a new ledger gets them together with the stored table."""
+    if newest is None:
+        store.commit(stored.select(*STORED_COLUMNS).unionByName(rows))
+    else:
+        store.commit(rows, append=True)
+
+
 def _as_with_ids(accepted: DataFrame) -> DataFrame:
     return accepted.select(
         "id",
@@ -101,8 +111,9 @@ def pages_to_entries(
     (pages with their error), ``<out_dir>/accepted``, and a new version of ``ledger``,
     as ``add_entries_batch`` does. Ids follow ``page_id`` order over accepted drafts.
     """
-    store = open_ledger(spark, ledger or f"{out_dir}/stored", stored)
-    stored = store.read()
+    store = VersionedTable(spark, ledger or f"{out_dir}/stored")
+    newest = store.read()
+    stored = stored if newest is None else newest
     extract_cards(pages).write.mode("errorifexists").parquet(f"{out_dir}/extracted")
     extracted = spark.read.parquet(f"{out_dir}/extracted")
     extracted.where(F.col("error").isNotNull()).select("page_id", "error").write.mode(
@@ -115,7 +126,7 @@ def pages_to_entries(
         "errorifexists"
     ).parquet(f"{out_dir}/accepted")
     accepted = spark.read.parquet(f"{out_dir}/accepted")
-    store.commit(entries_as_stored(_as_with_ids(accepted)), append=True, note="pages")
+    _add_rows(store, newest, stored, entries_as_stored(_as_with_ids(accepted)))
     return accepted.select(
         "id",
         "page_id",

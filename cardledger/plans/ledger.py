@@ -1,8 +1,7 @@
 """One ledger for entries, grid saves and reports.
 
-A ledger is a folder of versions of the stored table. Every job adds to its newest version
-and writes only what it changes: an entry batch its accepted rows, a run
-of saves the id ranges it touches. The commit record tells which entries and saves
+A ledger is a folder of versions of the stored table. Every job goes on from the newest one: an entry
+batch adds its accepted rows, a replay of saves writes the changed table. Each version tells which entries and saves
 are in, so a job that is stopped and run again applies nothing twice.
 """
 
@@ -20,23 +19,23 @@ from cardledger.plans.changes import apply_change_batches
 from cardledger.schema import STORED_COLUMNS
 from cardledger.sources.cards import conform_stored
 from cardledger.sources.csv_export import read_backup
-from cardledger.sources.snapshots import DEFAULT_BUCKET_IDS, SnapshotStore
+from cardledger.sources.versions import VersionedTable
 
 
-def open_ledger(spark: SparkSession, root: str, stored: DataFrame) -> SnapshotStore:
+def open_ledger(spark: SparkSession, root: str, stored: DataFrame) -> VersionedTable:
     """The ledger at ``root``; a new one takes ``stored`` as its first version."""
-    store = SnapshotStore(spark, root, bucket_ids=DEFAULT_BUCKET_IDS)
+    store = VersionedTable(spark, root)
     if store.latest() is None:
-        store.commit(stored.select(*STORED_COLUMNS), note="import")
+        store.commit(stored.select(*STORED_COLUMNS))
     return store
 
 
-def commit_entries(store: SnapshotStore, entries: DataFrame, as_of: dt.date | str | None = None) -> None:
+def commit_entries(store: VersionedTable, entries: DataFrame, as_of: dt.date | str | None = None) -> None:
     """Appends the accepted entries that are newer than the last committed one.
 
     Rejected entries go to the side table ``rejected`` with their reason.
     """
-    last = store.latest()["last_entry"]
+    last = store.latest().get("last_entry")
     pending = entries if last is None else entries.where(F.col("entry_seq") > last)
     top = pending.agg(F.max("entry_seq")).first()[0]
     if top is None:
@@ -46,8 +45,7 @@ def commit_entries(store: SnapshotStore, entries: DataFrame, as_of: dt.date | st
         M.entries_as_stored(M.assign_ids(store.read(), validated)),
         append=True,
         last_entry=top,
-        note="entries",
-        extra={"rejected": validated.where(~F.col("valid"))},
+        side={"rejected": validated.where(~F.col("valid"))},
     )
 
 
@@ -71,8 +69,8 @@ def import_table(spark: SparkSession, table: DataFrame, root: str) -> DataFrame:
     Numbers are stored as text that reads back as the same number. Rows without
     a date stay in the ledger. A missing column fails the job before anything is written.
     """
-    store = SnapshotStore(spark, root, bucket_ids=DEFAULT_BUCKET_IDS)
-    version = store.commit(conform_stored(table), note="import")
+    store = VersionedTable(spark, root)
+    version = store.commit(conform_stored(table))
     return clean_cards(store.read(version))
 
 
@@ -86,11 +84,6 @@ def restore_backup(spark: SparkSession, backup: str, root: str) -> DataFrame:
 
 
 def version_changes(spark: SparkSession, root: str, older: int, newer: int | None = None) -> DataFrame:
-    """What changed between two versions of a ledger (``newer`` defaults to its newest).
-
-    Versions share the folders of all id ranges that no job touched in between; only the
-    others are read.
-    """
-    store = SnapshotStore(spark, root, bucket_ids=DEFAULT_BUCKET_IDS)
-    newer = store.latest()["version"] if newer is None else newer
-    return M.table_changes(*store.differing(older, newer))
+    """What changed between two versions of a ledger (``newer`` defaults to its newest)."""
+    store = VersionedTable(spark, root)
+    return M.table_changes(store.read(older), store.read(newer))

@@ -1,4 +1,4 @@
-"""Sources and sinks: stored-table readers, snapshot writers and the CSV export."""
+"""Sources and sinks: stored-table readers, versions of a table and the CSV export."""
 
 from cardledger.sources.cards import (
     MissingColumnError,
@@ -9,16 +9,15 @@ from cardledger.sources.cards import (
     stored_cards,
 )
 from cardledger.sources.csv_export import export_csv
-from cardledger.sources.snapshots import SnapshotStore, write_table
+from cardledger.sources.versions import VersionedTable
 
 __all__ = [
     "MissingColumnError",
-    "SnapshotStore",
+    "VersionedTable",
     "conform_stored",
     "export_csv",
     "read_table",
     "require_columns",
     "scan_cards",
     "stored_cards",
-    "write_table",
 ]

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from cardledger.functions.numbers import plain_number, whole_number
 from cardledger.schema import STORED_COLUMNS, STORED_SCHEMA
-from cardledger.sources.snapshots import SnapshotStore
+from cardledger.sources.versions import VersionedTable
 
 
 JDBC_OPTIONS = ("dbtable", "partitionColumn", "lowerBound", "upperBound", "numPartitions")
@@ -84,7 +84,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stored_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored observations of a data folder: the newest version of its ``ledger``, if it
     has one, else the table ``card_prices``."""
-    committed = SnapshotStore(spark, f"{data_dir.rstrip('/')}/ledger").read()
+    committed = VersionedTable(spark, f"{data_dir.rstrip('/')}/ledger").read()
     if committed is not None:
         return conform_stored(committed)
     return scan_cards(spark, f"{data_dir.rstrip('/')}/card_prices.parquet")

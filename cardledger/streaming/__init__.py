@@ -5,6 +5,8 @@ from cardledger.streaming.jobs import (
     stream_apply_changes,
     stream_extract_pages,
     stream_variant_summary,
+    table_with_changes,
+    table_with_entries,
 )
 
 __all__ = [
@@ -12,4 +14,6 @@ __all__ = [
     "stream_apply_changes",
     "stream_extract_pages",
     "stream_variant_summary",
+    "table_with_changes",
+    "table_with_entries",
 ]

@@ -139,15 +139,15 @@ def replay(stored_rows, change_rows):
     return table
 
 
-@pytest.mark.parametrize("which,bucket_ids", [("sf0.001", 1 << 22), ("sf0.001", 300), ("odd", 4000)])
-def test_batch_replay_equals_row_by_row_replay(spark, data_root, run_dir, which, bucket_ids):
+@pytest.mark.parametrize("which, batches", [("sf0.001", None), ("sf0.001", 20), ("odd", 400)])
+def test_batch_replay_equals_row_by_row_replay(spark, data_root, run_dir, which, batches):
     data_dir = os.path.join(data_root, which)
     if not os.path.isdir(data_dir):
         data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), which)
     stored = stored_cards(spark, data_dir)
     changes = read_table(spark, data_dir, "card_changes")
     expected = replay([tuple(r) for r in stored.collect()], [r.asDict() for r in changes.collect()])
-    final = apply_change_batches(spark, stored, changes, run_dir, 400, bucket_ids=bucket_ids)
+    final = apply_change_batches(spark, stored, changes, run_dir, batches)
     got = {r["id"]: r.asDict() for r in final.collect()}
     assert set(got) == set(expected)
     for i in expected:
@@ -159,35 +159,14 @@ def test_replay_resumes_after_a_stop(spark, data_root, run_dir):
     stored = stored_cards(spark, data_dir)
     changes = read_table(spark, data_dir, "card_changes")
     full = apply_change_batches(spark, stored, changes, run_dir + "-full", None)
-    apply_change_batches(spark, stored, changes, run_dir, 10, stop_after_commits=2, bucket_ids=500)
-    resumed = apply_change_batches(spark, stored, changes, run_dir, 10, bucket_ids=500)
+    apply_change_batches(spark, stored, changes, run_dir, 10, stop_after_commits=2)
+    resumed = apply_change_batches(spark, stored, changes, run_dir, 10)
     assert full.exceptAll(resumed).count() == 0 and resumed.exceptAll(full).count() == 0
     counts = committed_counts(spark, run_dir)
     assert counts.count() == changes.select("batch_id").distinct().count()
     assert counts.join(M.batch_change_counts(changes), "batch_id").count() == counts.count()
 
 
-def test_a_commit_rewrites_only_touched_ranges(spark, run_dir):
-    from cardledger.sources.snapshots import SnapshotStore
-
-    rows = [(i, "2024-01-01", "N", "Kai", "S", "1", "1", "R", "", "") for i in range(1, 41)]
-    stored = spark.createDataFrame(rows, STORED_SCHEMA)
-    log = [(1, 1, SAVED, 3, "edit", "price", "5"), (2, 2, SAVED, 35, "delete", None, None)]
-    changes = spark.createDataFrame(log, CHANGE_SCHEMA)
-    apply_change_batches(spark, stored, changes.where("batch_id = 0"), run_dir, bucket_ids=10)
-    store = SnapshotStore(spark, run_dir, bucket_ids=10)
-    assert store.latest() is None
-    store.commit(stored, note="base")
-    before = store.latest()["parts"]
-    out = apply_change_batches(spark, stored, changes, run_dir, 1, bucket_ids=10)
-    after = store.latest()["parts"]
-    # Ids 1..40 in ranges of 10: ranges 0..4; the log touches ranges 0 (id 3) and 3 (id 35).
-    assert len(before) == 5 and len(after) == 5
-    assert sorted(set(before) & set(after)) == sorted(p for p in before if p.endswith(("=1", "=2", "=4")))
-    got = {r["id"]: r["price"] for r in out.collect()}
-    assert got[3] == "5.0" and 35 not in got and len(got) == 39
-
-
 def test_large_patch_path_gives_the_same_table(spark, data_root, monkeypatch):
     from cardledger.operators import broadcast, titles
     from cardledger.operators.clean import clean_cards

@@ -10,7 +10,7 @@ from cardledger.operators import clean as C
 from cardledger.operators import mutate as M
 from cardledger.plans import ledger
 from cardledger.sources import read_table, stored_cards
-from cardledger.sources.snapshots import SnapshotStore
+from cardledger.sources import VersionedTable
 
 
 def _rows(df):
@@ -30,11 +30,11 @@ def test_reports_follow_the_ledger(spark, data_root, run_dir):
     store = ledger.open_ledger(spark, root, stored)
     ledger.commit_entries(store, entries.where(F.col("entry_seq") <= half), "2026-01-01")
     assert _rows(catalog.ledger_cycle(spark, run_dir, "2026-01-01", root)) == wanted
-    versions = SnapshotStore(spark, root).commits().count()
+    versions = len(VersionedTable(spark, root).headers())
     assert _rows(catalog.ledger_cycle(spark, run_dir, "2026-01-01", root)) == wanted
-    assert SnapshotStore(spark, root).commits().count() == versions
+    assert len(VersionedTable(spark, root).headers()) == versions
     assert _rows(catalog.variant_summary(spark, run_dir)) == wanted
-    rejected = store.read_extra("rejected")
+    rejected = store.read_side("rejected")
     assert rejected.count() == M.validate_entries(entries, "2026-01-01").where("NOT valid").count()
 
 
@@ -47,5 +47,5 @@ def test_an_entry_batch_writes_only_its_rows(spark, data_root, run_dir):
     first = add_entries_batch(spark, stored_cards(spark, source), entries, f"{run_dir}/a", "2026-01-01", root)
     second = add_entries_batch(spark, stored_cards(spark, source), entries, f"{run_dir}/b", "2026-01-01", root)
     assert second.agg(F.min("id")).first()[0] == first.agg(F.max("id")).first()[0] + 1
-    newest = SnapshotStore(spark, root).latest()
-    assert spark.read.parquet(newest["path"]).count() == second.count()
+    rows = spark.read.parquet(f"{root}/table").where("version = 1 AND version_header IS NULL")
+    assert rows.count() == second.count()

@@ -53,12 +53,10 @@ def test_change_stream_with_late_and_repeated_records(spark, data_root, run_dir)
     stream_dir = run_dir + "/in"
     root = run_dir + "/job"
     _feed(spark, pieces[0], stream_dir, 0)
-    streaming.stream_apply_changes(spark, stored, stream_dir + "/*", root, changes.schema, files_per_batch=1,
-                                   bucket_ids=700)
+    streaming.stream_apply_changes(spark, stored, stream_dir + "/*", root, changes.schema, files_per_batch=1)
     _feed(spark, pieces[1], stream_dir, 1)
     _feed(spark, pieces[2], stream_dir, 2)
-    got = streaming.stream_apply_changes(spark, stored, stream_dir + "/*", root, changes.schema, files_per_batch=1,
-                                         bucket_ids=700)
+    got = streaming.stream_apply_changes(spark, stored, stream_dir + "/*", root, changes.schema, files_per_batch=1)
     want = apply_change_batches(spark, stored, changes, run_dir + "/batch")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -79,8 +77,6 @@ def test_page_stream_emits_each_page_once(spark, data_root, run_dir):
 
 
 def test_entry_stream_appends_across_micro_batches(spark, data_root, run_dir):
-    from cardledger.sources.snapshots import SnapshotStore
-
     data_dir = os.path.join(data_root, "sf0.001")
     stored = stored_cards(spark, data_dir)
     entries = read_table(spark, data_dir, "card_entries")
@@ -96,10 +92,9 @@ def test_entry_stream_appends_across_micro_batches(spark, data_root, run_dir):
         ordered.where(F.col("_k") == k).drop("_k").coalesce(1).write.parquet(f"{stream_dir}/part{k}")
     accepted = streaming.stream_append_entries(spark, stored, stream_dir + "/*", root, entries.schema,
                                                files_per_batch=1)
-    table = SnapshotStore(spark, root + "/stored").read()
+    table = streaming.table_with_entries(spark, stored, root)
     assert table.count() == stored.count() + accepted.count()
     assert table.select("id").distinct().count() == table.count()
     start = stored.agg(F.max("id")).first()[0] + 1
     ids = [r["id"] for r in accepted.orderBy("entry_seq").collect()]
     assert ids == list(range(start, start + len(ids)))
-    assert len(SnapshotStore(spark, root + "/stored").latest()["parts"]) == len(keys)
