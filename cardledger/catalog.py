@@ -2,7 +2,7 @@
 
 Every function takes ``(spark, data_dir)``: ``data_dir`` holds the tables as
 ``<name>.parquet`` (``card_prices``, ``card_entries``, ``card_changes``,
-``card_titles``, ``shop_pages``). Optional keyword arguments carry the
+``card_titles``, ``shop_pages``, ``quick_forms``). Optional keyword arguments carry the
 parameters a user would set on the dashboard. Jobs that write tables put them
 in a fresh run folder below the session's shared checkpoint folder and return
 what they wrote.
@@ -18,18 +18,23 @@ from pyspark.sql import functions as F
 
 from cardledger.operators import analytics as A
 from cardledger.operators import clean as C
+from cardledger.operators import market
 from cardledger.operators import mutate as M
+from cardledger.operators import names
 from cardledger.operators import pages as P
 from cardledger.operators import quality as Y
 from cardledger.operators import search as S
+from cardledger.operators import sessions
 from cardledger.operators import titles as X
 from cardledger.operators.ranking import number_rows
 from cardledger.operators.search import SAVED_SEARCH
 from cardledger.plans import changes as change_jobs
 from cardledger.plans import dashboard as dash
 from cardledger.plans import entries as entry_jobs
+from cardledger.plans import forecast
 from cardledger.plans import ledger as ledger_jobs
 from cardledger.plans import snapshots as snapshot_jobs
+from cardledger.plans import tidy
 from cardledger import streaming as streams
 from cardledger.schema import CLEAN_COLUMNS, STORED_COLUMNS
 from cardledger.session import new_run_dir
@@ -370,11 +375,64 @@ def variant_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Y.variant_spellings(_cleaned(spark, data_dir))
 
 
+def tidy_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The stored table with one spelling for each variant and without double submissions, as a new ledger version."""
+    return tidy.tidy_ledger(spark, stored_cards(spark, data_dir), root or new_run_dir(spark, "tidy_ledger"))
+
+
 def collection_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock and market value of the whole collection at the end of every month."""
     return Y.collection_value_history(_cleaned(spark, data_dir))
 
 
+# ------------------------------------------------------------ market
+
+
+def check_entry_prices(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every entry form beside the price its variant had until then."""
+    return market.check_entry_prices(_entries(spark, data_dir), _cleaned(spark, data_dir), as_of)
+
+
+def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low, typical and high prices of every rarity, by month and by year."""
+    return market.price_quantiles(_cleaned(spark, data_dir))
+
+
+def stock_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock and value by set, rarity and color, with all subtotals."""
+    return market.stock_report(_cleaned(spark, data_dir))
+
+
+def active_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of different variants seen in any span of months."""
+    return market.active_variants(_cleaned(spark, data_dir))
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index of the card market."""
+    return market.market_index(_cleaned(spark, data_dir))
+
+
+def price_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variants that rose or fell most in price over the last 30 days."""
+    return market.price_movers(_cleaned(spark, data_dir))
+
+
+def forecast_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What the newest observations were expected to cost, with the forecast's error and the next 30 days beside it."""
+    return forecast.forecast_prices(_cleaned(spark, data_dir), out_dir or new_run_dir(spark, "forecast_prices"))
+
+
+def correct_typed_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every quick form with a misspelt card name, the tracked name that was probably meant."""
+    return names.correct_typed_names(read_table(spark, data_dir, "quick_forms"), _cleaned(spark, data_dir))
+
+
+def editing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid saves grouped by sitting, with what they changed."""
+    return sessions.editing_sessions(_changes(spark, data_dir))
+
+
 # ------------------------------------------------------------ titles
 
 
@@ -504,3 +562,22 @@ def stream_apply_changes(spark: SparkSession, data_dir: str, root: str | None =
         root or new_run_dir(spark, "stream_apply_changes"), _changes(spark, data_dir).schema,
         file_glob="card_changes.parquet",
     ).select(*STORED_COLUMNS)
+
+
+def stream_page_forms(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Quick forms matched with the page they were sent from, both tables read as streams."""
+    return streams.stream_page_forms(
+        spark, data_dir, data_dir, root or new_run_dir(spark, "stream_page_forms"),
+        _pages(spark, data_dir).schema, read_table(spark, data_dir, "quick_forms").schema,
+        page_glob="shop_pages.parquet", form_glob="quick_forms.parquet",
+    )
+
+
+def stream_lapsed_variants(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Variants unobserved for more than 90 days, from the observation table read as a stream."""
+    out = streams.stream_lapsed_variants(
+        spark, data_dir, root or new_run_dir(spark, "stream_lapsed_variants"), file_glob="card_prices.parquet"
+    )
+    if out is None:
+        return spark.createDataFrame([], "unique_label string, last_date date, seen_again date")
+    return out

@@ -4,6 +4,8 @@ from cardledger.streaming.jobs import (
     stream_append_entries,
     stream_apply_changes,
     stream_extract_pages,
+    stream_lapsed_variants,
+    stream_page_forms,
     stream_variant_summary,
     table_with_changes,
     table_with_entries,
@@ -13,6 +15,8 @@ __all__ = [
     "stream_append_entries",
     "stream_apply_changes",
     "stream_extract_pages",
+    "stream_lapsed_variants",
+    "stream_page_forms",
     "stream_variant_summary",
     "table_with_changes",
     "table_with_entries",

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["card_prices", "card_entries", "card_changes", "card_titles", "shop_pages"]
+TABLES = ["card_prices", "card_entries", "card_changes", "card_titles", "shop_pages", "quick_forms"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

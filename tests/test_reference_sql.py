@@ -7,11 +7,15 @@ import pytest
 from cardledger import catalog
 from cardledger.operators import analytics as A
 from cardledger.operators import clean as C
+from cardledger.operators import market
 from cardledger.operators import mutate as M
 from cardledger.operators import pages as P
 from cardledger.operators import quality as Y
 from cardledger.operators import search as S
+from cardledger.operators import sessions
 from cardledger.operators import titles as X
+from cardledger.plans import tidy
+from cardledger.streaming import jobs
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -55,6 +59,15 @@ CASES = {
     "double_submissions": (catalog.double_submissions, Y.DOUBLE_SUBMISSIONS_SQL),
     "variant_spellings": (catalog.variant_spellings, Y.VARIANT_SPELLINGS_SQL),
     "collection_value_history": (catalog.collection_value_history, Y.COLLECTION_VALUE_HISTORY_SQL),
+    "check_entry_prices": (catalog.check_entry_prices, market.CHECK_ENTRY_PRICES_SQL),
+    "stock_report": (catalog.stock_report, market.STOCK_REPORT_SQL),
+    "active_variants": (catalog.active_variants, market.ACTIVE_VARIANTS_SQL),
+    "market_index": (catalog.market_index, market.MARKET_INDEX_SQL),
+    "price_movers": (catalog.price_movers, market.PRICE_MOVERS_SQL),
+    "editing_sessions": (catalog.editing_sessions, sessions.EDITING_SESSIONS_SQL),
+    "stream_page_forms": (catalog.stream_page_forms, jobs.PAGE_FORMS_SQL),
+    "stream_lapsed_variants": (catalog.stream_lapsed_variants, jobs.LAPSED_VARIANTS_SQL),
+    "tidy_ledger": (catalog.tidy_ledger, tidy.TIDY_LEDGER_SQL),
     "delete_cards": (catalog.delete_cards, M.DELETE_CARDS_SQL),
     "coerce_edits": (catalog.coerce_edits, M.COERCE_EDITS_SQL),
     "upsert_cards": (catalog.upsert_cards, M.UPSERT_CARDS_SQL),
