@@ -31,7 +31,7 @@ LETTERS = "A-Za-zÀ-ÿ"
 LIST_WORDS = 2_000
 # Rows that a task scans at a time, and different words that it counts at a time.
 BLOCK_ROWS = 5_000
-COUNTED_WORDS = 150_000
+COUNTED_WORDS = 60_000
 _STRETCH = 1 << 20
 _RUN = re.compile(f"[{LETTERS}]+")
 _GAP = re.compile(f"[^{LETTERS}]")
@@ -61,8 +61,8 @@ def count_words(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int =
     def count(batches):
         counts: Counter = Counter()
         for batch in batches:
-            for text in pc.ascii_lower(batch.column(0)):
-                for part in stretches(text.as_py()):
+            for text in batch.column(0):
+                for part in stretches(pc.ascii_lower(text).as_py()):
                     counts.update(_RUN.findall(part))
                 if len(counts) > COUNTED_WORDS:
                     yield rows(counts)
