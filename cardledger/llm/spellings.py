@@ -10,9 +10,7 @@ skips every word with that prefix.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -29,50 +27,20 @@ DOMINANCE = 2
 LETTERS = "A-Za-zÀ-ÿ"
 # Lists of more words are cut finer.
 LIST_WORDS = 2_000
-# Rows that a task scans at a time, and different words that it counts at a time.
+# Rows that a task scans at a time.
 BLOCK_ROWS = 5_000
-COUNTED_WORDS = 60_000
-_STRETCH = 1 << 20
-_RUN = re.compile(f"[{LETTERS}]+")
-_GAP = re.compile(f"[^{LETTERS}]")
 _KEY = ["size", "start", "stop", "before", "after"]
 
 
-def stretches(text: str) -> Iterator[str]:
-    """A text in pieces of bounded length, never cut within a word."""
-    done = 0
-    while done < len(text):
-        gap = _GAP.search(text, done + _STRETCH)
-        end = gap.end() if gap else len(text)
-        yield text[done:end]
-        done = end
-
-
 def count_words(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
     """Words of the whole texts and how often they occur: ``word, n``.
 
-    A word is a maximal run of Latin letters with A to Z in lower case. Each task counts
-    its own words first.
+    A word is a maximal run of Latin letters with A to Z in lower case. Each task counts its own words first.
     """
-
-    def rows(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
-    def count(batches):
-        counts: Counter = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                for part in stretches(pc.ascii_lower(text).as_py()):
-                    counts.update(_RUN.findall(part))
-                if len(counts) > COUNTED_WORDS:
-                    yield rows(counts)
-                    counts = Counter()
-        yield rows(counts)
-
-    counted = docs.select("text").where("text IS NOT NULL").mapInArrow(count, "word string, n long")
-    return (
-        counted.where(F.length("word") >= min_length).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    )
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    words = docs.select(F.explode(F.regexp_extract_all(lowered, F.lit(f"[{LETTERS}]+"), F.lit(0))).alias("word"))
+    frequent = words.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
+    return frequent.where(F.col("n") >= min_count)
 
 
 def _lists(words: DataFrame) -> DataFrame:

@@ -1,5 +1,4 @@
 import random
-from collections import Counter
 
 import pytest
 
@@ -63,8 +62,7 @@ def test_texts_without_frequent_words_give_no_rows(spark):
     assert spellings.spelling_variants(spark.createDataFrame([], "text string")).count() == 0
 
 
-def test_long_texts_are_counted_whole(spark, monkeypatch):
-    monkeypatch.setattr(spellings, "_STRETCH", 7)
-    text = "übermut Ångström, naïveté!" * 40
-    assert Counter(w for part in spellings.stretches(text) for w in spellings._RUN.findall(part)) == Counter(spellings._RUN.findall(text))
-    assert "".join(spellings.stretches(text)) == text
+def test_long_texts_are_counted_whole(spark):
+    text = "übermut Ångström, naïveté! ÜBERMUT " * 40_000
+    counted = spellings.count_words(spark.createDataFrame([(text,)], "text string"))
+    assert {r["word"]: r["n"] for r in counted.collect()} == dict.fromkeys(["übermut", "Ångström", "naïveté", "Übermut"], 40_000)
