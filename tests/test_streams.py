@@ -115,6 +115,7 @@ MADE_UP_TABLES = {
 @pytest.mark.parametrize("job, rows", [
     ("stream_append_entries", 12),
     ("stream_apply_changes", 0),
+    ("stream_extract_pages", 12),
 ])
 def test_streams_read_tables_of_several_files(spark, run_dir, job, rows):
     for name, columns in MADE_UP_TABLES.items():
