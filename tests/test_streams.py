@@ -116,6 +116,8 @@ MADE_UP_TABLES = {
     ("stream_append_entries", 12),
     ("stream_apply_changes", 0),
     ("stream_extract_pages", 12),
+    ("stream_lapsed_variants", 4),
+    ("stream_variant_summary", 4),
 ])
 def test_streams_read_tables_of_several_files(spark, run_dir, job, rows):
     for name, columns in MADE_UP_TABLES.items():
