@@ -118,6 +118,7 @@ MADE_UP_TABLES = {
     ("stream_extract_pages", 12),
     ("stream_lapsed_variants", 4),
     ("stream_variant_summary", 4),
+    ("stream_page_forms", 12),
 ])
 def test_streams_read_tables_of_several_files(spark, run_dir, job, rows):
     for name, columns in MADE_UP_TABLES.items():
