@@ -1,11 +1,11 @@
 """Main text of web pages, by markup and by comparison with the nearest page of the site.
 
-Markup decides where a page marks its article: lines inside an ``article`` or ``main`` element are content even when
-another page quotes them, and lines of menus, notices, forms and the like are dropped even when they are unique.
+Pages are numbered in path order within their host, so a page meets the same neighbours however the work is split. Each one's
+text lines are aligned with those of the nearest different page by longest common subsequence: lines that both have are template,
+the others are the page's own.
 
-Pages that mark no article are paired by path within their host. Each one's text lines are
-aligned with those of the nearest page by longest common subsequence, and lines that both have are
-template. Pages are numbered in path order first, so a page meets the same neighbours however the work is split.
+Markup then settles what a comparison cannot know: lines inside an ``article`` or ``main`` element are content even when
+another page quotes them, and lines of menus, notices, forms and the like are dropped even when they are unique.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.llm.urls import url_host, url_path
+from cardledger.operators.broadcast import broadcast_if_small
 from cardledger.operators.ranking import number_rows
 from cardledger.session import shuffle_partitions
 
@@ -58,7 +59,7 @@ CONTENT = {"article", "main"}
 REACH = 8
 HOST_SAMPLE = 8
 # Pages that are compared in one go.
-BLOCK_PAGES = 1_000
+BLOCK_PAGES = 200
 # Pages are copies when the lines they share hold this much of the longer one's text.
 COPY_SHARE = 0.8
 
@@ -171,7 +172,7 @@ def _is_chrome(name: str, attributes: str, inside: int) -> bool:
     return False
 
 
-def shared_lines(a: list[str], b: list[str]) -> set[int]:
+def shared_lines(a: list, b: list) -> set[int]:
     """Indexes into ``a`` of a longest common subsequence with ``b``."""
     places = defaultdict(list)
     for j, line in enumerate(b):
@@ -195,33 +196,34 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 class Page(NamedTuple):
-    """A page without a marked article; ``own`` is false where it only serves its neighbours."""
+    """A page's lines as hashes with their lengths.
+
+    ``open`` tells whether any lie outside a marked article; ``own`` is false where the page only serves its neighbours.
+    """
 
-    page_id: int | None
-    url: str | None
+    page: str | None
     host: str
     path: str
-    lines: list[str]
+    lines: list[int]
+    sizes: list[int]
+    open: bool | None
     own: bool = True
 
 
-def is_copy(a: list[str], b: list[str]) -> bool:
+def is_copy(a: Page, b: Page) -> bool:
     """Whether two pages have the same lines, or nearly so."""
-    if a == b:
+    if a.lines == b.lines:
         return True
-    shared = sum(len(text) * n for text, n in (Counter(a) & Counter(b)).items())
-    return shared >= COPY_SHARE * max(sum(map(len, a)), sum(map(len, b)))
+    sizes = dict(zip(a.lines, a.sizes))
+    shared = sum(sizes[line] * n for line, n in (Counter(a.lines) & Counter(b.lines)).items())
+    return shared >= COPY_SHARE * max(sum(a.sizes), sum(b.sizes))
 
 
-def without_template(page: Page, others: list[Page]) -> str | None:
-    """The page's lines that the nearest of ``others`` lacks; None if all of these are copies, which say nothing of the template."""
-    other = next(
-        (o for o in sorted(others, key=lambda o: -len(commonprefix([o.path, page.path]))) if not is_copy(page.lines, o.lines)), None
-    )
-    if other is None:
-        return None
-    template = shared_lines(page.lines, other.lines)
-    return "\n".join(line for i, line in enumerate(page.lines) if i not in template)
+def template_lines(page: Page, others: list[Page]) -> list[int] | None:
+    """Which of the page's lines the nearest of ``others`` has, too; None if all of these are copies, which say nothing of the template."""
+    nearest = sorted(others, key=lambda o: -len(commonprefix([o.path, page.path])))
+    other = next((o for o in nearest if not is_copy(page, o)), None)
+    return None if other is None else sorted(shared_lines(page.lines, other.lines))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -231,56 +233,61 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     space inside a block becomes one space, character references are decoded, and
     blocks are joined by line breaks. A null or empty page has an empty text. Pages
     without an address are compared with each other; repeated rows give repeated results. A page
-    whose host has no different page keeps all its lines.
+    whose host has no different page keeps the lines of its marked article, or all if it marks none.
     """
 
     def parse(batches):
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                texts, lines = [], []
-                for html in part.column(4):
-                    found = page_lines(html.as_py())
-                    marked = any(line.content for line in found)
-                    texts.append("\n".join(line.text for line in found if line.content) if marked or not found else None)
-                    lines.append(None if texts[-1] is not None else [line.text for line in found])
-                columns = [*part.columns[:4], pa.array(texts, pa.string()), pa.array(lines, pa.list_(pa.string()))]
-                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names[:4], "text", "lines"])
+                found = [page_lines(html.as_py()) for html in part.column(5)]
+                lines = pa.array([[line.text for line in page] for page in found], pa.list_(pa.string()))
+                marked = pa.array([[line.content for line in page] for page in found], pa.list_(pa.bool_()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:5], lines, marked], [*part.schema.names[:5], "lines", "marked"])
 
     url = F.col("url")
-    keyed = pages.select("page_id", "url", url_host(url).alias("host"), url_path(url).alias("path"), "html")
-    parsed = keyed.mapInArrow(parse, f"{_PAGE}, text string, lines array<string>").checkpoint()
-    marked = parsed.where("text IS NOT NULL").select("page_id", "url", "text")
-    open_pages = parsed.where("text IS NULL").drop("text")
-    return marked if open_pages.isEmpty() else marked.union(_compare_pages(open_pages))
+    page = F.md5(F.concat_ws(" ", "page_id", "url", "html")).alias("page")
+    keyed = pages.select(page, "page_id", "url", url_host(url).alias("host"), url_path(url).alias("path"), "html")
+    parsed = keyed.mapInArrow(parse, "page string, page_id long, url string, host string, path string, lines array<string>, marked array<boolean>")
+    # Hashes are enough to compare lines; the texts stay where they are.
+    outlines = parsed.where(F.size("lines") > 0).select(
+        "page", "page_id", "host", "path", F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"),
+        F.transform("lines", F.length).alias("sizes"), F.array_contains("marked", False).alias("open"),
+    )
+    # The comparison decides the lines outside marked articles; where there are none, its result changes nothing.
+    templates = _compare_pages(outlines).where("open").groupBy("page").agg(F.min("template").alias("template"))
+    unmarked = ~F.array_contains("marked", True)
+    kept = F.filter("lines", lambda line, i: F.get("marked", i) | F.coalesce(~F.array_contains("template", i), unmarked))
+    return parsed.join(broadcast_if_small(templates), "page", "left").select("page_id", "url", F.array_join(kept, "\n").alias("text"))
 
 
-_PAGE = "page_id long, url string, host string, path string"
-_COMPARED = f"block long, {_PAGE}, text string, lines array<string>"
+_COMPARED = "block long, page string, host string, path string, lines array<long>, sizes array<int>, open boolean, template array<int>"
 
 
 def _compare_pages(pages: DataFrame) -> DataFrame:
-    """Text of pages that mark no article, from the lines that neighbouring pages of the host lack."""
-    order = [F.col("host"), F.col("path"), F.col("page_id"), F.xxhash64("lines")]
-    numbered = number_rows(pages, order, name="position")
+    """``page, open, template``: which lines of a page are also in a neighbouring page of its host. Pages with nothing but copies are left out."""
+    order = [F.col("host"), F.col("path"), F.col("page_id"), F.col("page")]
+    numbered = number_rows(pages, order, name="position").withColumn("position", F.col("position") - 1)
     # A block also gets the pages around it, as neighbours only.
     near = F.array(*(F.floor((F.col("position") + step) / BLOCK_PAGES) for step in (-REACH, 0, REACH)))
     dealt = numbered.select("*", F.explode(F.array_distinct(near)).alias("block"))
     dealt = dealt.withColumn("own", F.col("block") == F.floor(F.col("position") / BLOCK_PAGES))
     compared = _in_blocks(dealt, _beside_neighbours).checkpoint()
-    clear = compared.where("text IS NOT NULL").select("page_id", "url", "text")
-    copies = compared.where("text IS NULL")
+    clear = compared.where("template IS NOT NULL").select("page", "open", "template")
+    copies = compared.where("template IS NULL")
     if copies.isEmpty():
         return clear
     # Pages with only copies around them are compared with pages from all over their host. Copies mostly share
     # their longest line, so few of the sampled pages are copies of each other.
-    longest = F.array_max(F.transform("lines", lambda line: F.struct(F.length(line), line)))
-    kinds = pages.groupBy("host", F.xxhash64(longest).alias("kind")).agg(F.min_by(F.struct("path", "lines"), F.struct("path", "page_id")).alias("page"))
+    longest = F.array_max(F.arrays_zip("sizes", "lines"))
+    sample = F.min_by(F.struct("path", "lines", "sizes"), F.struct("path", "page_id", "page")).alias("sample")
+    kinds = pages.groupBy("host", F.xxhash64(longest).alias("kind")).agg(sample)
     rank = F.row_number().over(Window.partitionBy("host").orderBy("kind"))
-    samples = kinds.withColumn("rank", rank).where(F.col("rank") <= HOST_SAMPLE).select("host", "page.*")
+    samples = kinds.withColumn("rank", rank).where(F.col("rank") <= HOST_SAMPLE).select("host", "sample.*")
     samples = copies.select("host", "block").distinct().join(samples, "host").withColumn("own", F.lit(False))
-    both = copies.drop("text").withColumn("own", F.lit(True)).unionByName(samples, allowMissingColumns=True)
-    return clear.union(_in_blocks(both.withColumn("position", F.col("own").cast("long")), _beside_samples).select("page_id", "url", "text"))
+    both = copies.drop("template").withColumn("own", F.lit(True)).unionByName(samples, allowMissingColumns=True)
+    beside = _in_blocks(both.withColumn("position", F.col("own").cast("long")), _beside_samples)
+    return clear.union(beside.where("template IS NOT NULL").select("page", "open", "template"))
 
 
 def _in_blocks(pages: DataFrame, compare: Callable[[Iterator], Iterator[tuple]]) -> DataFrame:
@@ -288,18 +295,18 @@ def _in_blocks(pages: DataFrame, compare: Callable[[Iterator], Iterator[tuple]])
 
     def run(batches):
         rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns)) for batch in batches)
-        types = [pa.int64(), pa.int64(), *[pa.string()] * 4, pa.list_(pa.string())]
-        names = ["block", "page_id", "url", "host", "path", "text", "lines"]
+        types = [pa.int64(), *[pa.string()] * 3, pa.list_(pa.int64()), pa.list_(pa.int32()), pa.bool_(), pa.list_(pa.int32())]
+        names = ["block", "page", "host", "path", "lines", "sizes", "open", "template"]
         compared = compare((block, position, Page(*fields)) for block, position, *fields in rows)
         while found := list(islice(compared, 500)):
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
 
     blocks = pages.repartition(shuffle_partitions(pages.sparkSession), "block").sortWithinPartitions("block", "position")
-    return blocks.select("block", "position", "page_id", "url", "host", "path", "lines", "own").mapInArrow(run, _COMPARED)
+    return blocks.select("block", "position", *Page._fields).mapInArrow(run, _COMPARED)
 
 
 def _beside_neighbours(pages: Iterator[tuple[int, int, Page]]) -> Iterator[tuple]:
-    """Each page's text beside the pages around it, or its lines if these are all copies."""
+    """Each page's template lines beside the pages around it, or the page itself if these are all copies."""
     window: deque[tuple[int, int, Page]] = deque()
     waiting: deque[tuple[int, int, Page]] = deque()
     # Every page waits for those behind it; a new block ends the one before.
@@ -307,8 +314,9 @@ def _beside_neighbours(pages: Iterator[tuple[int, int, Page]]) -> Iterator[tuple
         while waiting and (waiting[0][0] != block or waiting[0][1] + REACH < position):
             at_block, at, own = waiting.popleft()
             others = [p for _, q, p in window if q != at and abs(q - at) <= REACH and p.host == own.host]
-            text = without_template(own, others)
-            yield at_block, *own[:4], text, own.lines if text is None else None
+            template = template_lines(own, others)
+            outline = own[3:5] if template is None else (None, None)
+            yield at_block, *own[:3], *outline, own.open, template
         while window and (window[0][0] != block or window[0][1] + 2 * REACH < position):
             window.popleft()
         if page:
@@ -318,7 +326,7 @@ def _beside_neighbours(pages: Iterator[tuple[int, int, Page]]) -> Iterator[tuple
 
 
 def _beside_samples(pages: Iterator[tuple[int, int, Page]]) -> Iterator[tuple]:
-    """Each page's text beside the samples that its block begins with; all its lines if these are copies, too."""
+    """Each page's template lines beside the samples that its block begins with; None if these are copies, too."""
     samples: list[Page] = []
     current = None
     for block, _, page in pages:
@@ -327,5 +335,5 @@ def _beside_samples(pages: Iterator[tuple[int, int, Page]]) -> Iterator[tuple]:
         if not page.own:
             samples.append(page)
             continue
-        text = without_template(page, [s for s in samples if s.host == page.host])
-        yield block, *page[:4], "\n".join(page.lines) if text is None else text, None
+        template = template_lines(page, [s for s in samples if s.host == page.host])
+        yield block, *page[:3], None, None, page.open, template

@@ -76,6 +76,12 @@ def test_a_marked_article_keeps_lines_that_a_neighbour_quotes(spark):
     assert extracted(spark, pages, 2) == {i: f"{i}\nTo be or not to be" for i in range(3)}
 
 
+def test_lines_beside_a_marked_article_are_compared(spark):
+    page = "<div>Site name</div><h1>Title {0}</h1><article><p>The text of number {0}, told at some length.</p></article><div>All rights</div>"
+    pages = spark.createDataFrame([(i, f"http://h.org/{i}", page.format(i)) for i in range(3)], "page_id long, url string, html string")
+    assert extracted(spark, pages, 2) == {i: f"Title {i}\nThe text of number {i}, told at some length." for i in range(3)}
+
+
 def test_copies_are_compared_with_a_different_page(spark):
     """Long runs of near copies, such as pages that were not found, still lose their menu."""
     missing = "<p>Menu</p><p>Nothing was found at this address, try the search.</p><p>/{}</p><p>End</p>"
