@@ -52,6 +52,33 @@ def test_names_equal_comparing_all(spark):
     assert {r["form_id"]: (r["suggested_name"], r["edits"]) for r in found.collect()} == corrected(tracked, forms)
 
 
+def test_names_of_any_length_equal_comparing_all(spark):
+    """Made-up names around the length from which names are compared by segments."""
+    rng = random.Random(5)
+    tracked = Counter({"".join(rng.choice("abカ") for _ in range(size)): size % 3 + 1 for size in range(10, 22) for _ in range(3)})
+    forms = []
+    for name in tracked:
+        for _ in range(4):
+            typed = list(name)
+            for _ in range(rng.randrange(1, 4)):
+                at = rng.randrange(len(typed))
+                typed[at : at + rng.randrange(2)] = rng.choice(["", "a", "x"])
+            forms.append((len(forms), "".join(typed)))
+    rows = [(i, "2024-01-02", "N", name, *["1"] * 6) for i, name in enumerate(tracked.elements())]
+    cleaned = C.clean_cards(spark.createDataFrame(rows, STORED_SCHEMA))
+    found = names.correct_typed_names(spark.createDataFrame(forms, "form_id long, card_name string"), cleaned)
+    assert {r["form_id"]: (r["suggested_name"], r["edits"]) for r in found.collect()} == corrected(tracked, forms)
+
+
+def test_short_names_are_not_compared_in_pairs(spark):
+    """Among names of two letters all are neighbours; the rows compared grow with the names, not with their pairs."""
+    letters = [chr(0x3041 + i) for i in range(40)]
+    tracked = spark.createDataFrame([(a + b, a + b, 1) for a in letters[:20] for b in letters[:20]], "name string, card_name string, n long")
+    typed = spark.createDataFrame([(a + b,) for a in letters[20:] for b in letters[20:]], "typed string")
+    close = names._close_by_pattern(typed, tracked, 2)
+    assert close.select("typed").distinct().count() == 400 and close.count() <= 10 * 400
+
+
 def test_stored_names_are_suggested(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     tracked = Counter(r[0] for r in C.clean_cards(stored_cards(spark, folder)).select("card_name").collect() if r[0])
